@@ -19,14 +19,41 @@ AMOUNT_TYPE = "decimal(24,6)"
 _KEY_DECIMAL = "decimal(38,18)"
 
 
+# Control characters below U+0021 that are not white space.  Spark's casts
+# trim every character up to U+0020 from both ends; mapping these to '#'
+# first makes such text fail to parse, as it must, while the white space
+# the casts trim is exactly the ASCII part of ``WHITESPACE``.
+_NON_SPACE_CONTROLS = "".join(chr(i) for i in range(0x00, 0x09)) + "".join(chr(i) for i in range(0x0E, 0x1C))
+
+
+def _guard(c: Column) -> Column:
+    return F.translate(c, _NON_SPACE_CONTROLS, "#" * len(_NON_SPACE_CONTROLS))
+
+
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once.
+
+    Parsing fallbacks refer to their intermediate value several times;
+    binding it through a one-element array keeps each row's work to one
+    evaluation and keeps the generated code of the calling stage small.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def amount_from_text(c: Column | str) -> Column:
     """Dollar text to a signed decimal.
 
     Every ``$`` and ``,`` is deleted, the rest is stripped and read as a
     decimal number with optional sign, point and exponent.  ``$-5`` and
     ``-$5`` both give -5; ``(5.00)``, ``NaN``, ``inf`` and ``12d`` give null.
+    Text padded only with ASCII white space parses without a regular
+    expression; the Unicode strip runs only for text that fails that.
     """
-    return strip(F.translate(_col(c), "$,", "")).try_cast(AMOUNT_TYPE)
+    bare = F.translate(_col(c), "$,", "")
+    return F.coalesce(
+        _guard(bare).try_cast(AMOUNT_TYPE),
+        _let(bare, lambda b: _guard(strip(b)).try_cast(AMOUNT_TYPE)),
+    )
 
 
 def whole_long_from_text(c: Column | str) -> Column:
@@ -34,11 +61,15 @@ def whole_long_from_text(c: Column | str) -> Column:
 
     ``5411``, `` 5411 `` and ``5411.0`` give 5411; ids above 2^53 stay exact
     because the value never passes through floating point.  Fractions,
-    junk and out-of-range values give null.
+    junk and out-of-range values give null.  Plain integers take a direct
+    cast; only other text is stripped and read as a decimal.
     """
-    s = strip(c)
-    d = s.try_cast(_KEY_DECIMAL)
-    return F.coalesce(s.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
+    raw = _col(c)
+    whole = _let(
+        _guard(strip(raw)).try_cast(_KEY_DECIMAL),
+        lambda d: F.when(d == F.floor(d), d.try_cast("bigint")),
+    )
+    return F.coalesce(_guard(raw).try_cast("bigint"), whole)
 
 
 def timestamp_from_iso(c: Column | str) -> Column:

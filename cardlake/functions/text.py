@@ -65,10 +65,14 @@ def null_tokens_to_null(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) ->
     Other columns pass through untouched and the column order is kept.
     """
     token_list = [F.lit(t) for t in tokens]
+    longest = max(len(t.encode("utf-8")) for t in tokens)
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, StringType):
-            c = F.when(c.isin(*token_list), F.lit(None).cast("string")).otherwise(c).alias(field.name)
+            # The byte-length test is cheaper than the set lookup and rules
+            # out most values (ids, timestamps, names) before it.
+            is_token = (F.octet_length(c) <= longest) & c.isin(*token_list)
+            c = F.when(is_token, F.lit(None).cast("string")).otherwise(c).alias(field.name)
         cols.append(c)
     return df.select(*cols)

@@ -27,6 +27,7 @@ from cardlake.sources.tables import (
     load_transactions,
     read_inputs,
     read_table,
+    spread_input,
 )
 
 # The published tables, in the order the job reports them.
@@ -74,9 +75,9 @@ def stages_from(spark: SparkSession, folder: str, fmt: str = "parquet", date_pat
 
 def validated_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> Inputs:
     """Read the raw inputs, check required and clashing columns, then load them."""
-    raw_t = read_table(spark, input_path(folder, "transactions", fmt), fmt)
+    raw_t = spread_input(read_table(spark, input_path(folder, "transactions", fmt), fmt))
     raw_m = read_table(spark, input_path(folder, "merchant_codes", fmt), fmt)
-    raw_l = read_table(spark, input_path(folder, "fraud_labels", fmt), fmt)
+    raw_l = spread_input(read_table(spark, input_path(folder, "fraud_labels", fmt), fmt))
     inputs = Inputs(load_transactions(raw_t), load_merchant_codes(raw_m), load_fraud_labels(raw_l))
     check_no_clashes(raw_t, raw_m, raw_l)
     return inputs

@@ -10,6 +10,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.functions.parsing import whole_long_from_text
 from cardlake.functions.text import null_tokens_to_null
@@ -102,15 +103,38 @@ def load_fraud_labels(raw: DataFrame) -> DataFrame:
     return df.select(whole_long_from_text("id").alias("id"), "Fraud_Status")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the session has cores.
+
+    Parsing runs in the scan stage, one task per split.  A small table
+    stored as a single row group would be parsed by one task while the
+    others idle; this deals its rows round-robin to one task per core
+    first.  Large inputs arrive in thousands of splits and pass through
+    unchanged, so the extra exchange only ever moves small inputs.  The
+    condition on the partition id holds for every row; because Spark
+    cannot move it, the parsing filters stay above the exchange and run
+    in every task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target).where(F.spark_partition_id() >= 0)
+
+
 def input_path(folder: str, table: str, fmt: str = "parquet") -> str:
     """Path of one input table inside ``folder``."""
     return f"{folder.rstrip('/')}/{TABLE_NAMES[table]}.{fmt}"
 
 
 def read_inputs(spark: SparkSession, folder: str, fmt: str = "parquet", **options: str) -> Inputs:
-    """Read and load the three inputs stored in ``folder``."""
+    """Read and load the three inputs stored in ``folder``.
+
+    The transaction feed and the label list grow with the data and are
+    spread over the session's cores when stored in too few splits; the
+    merchant code list is a small fixed dimension and is read as it is.
+    """
     return Inputs(
-        load_transactions(read_table(spark, input_path(folder, "transactions", fmt), fmt, **options)),
+        load_transactions(spread_input(read_table(spark, input_path(folder, "transactions", fmt), fmt, **options))),
         load_merchant_codes(read_table(spark, input_path(folder, "merchant_codes", fmt), fmt, **options)),
-        load_fraud_labels(read_table(spark, input_path(folder, "fraud_labels", fmt), fmt, **options)),
+        load_fraud_labels(spread_input(read_table(spark, input_path(folder, "fraud_labels", fmt), fmt, **options))),
     )
