@@ -179,7 +179,8 @@ def apply_label_batches(spark: SparkSession, root: str, unlabelled: DataFrame, l
 
 # --- Report state -----------------------------------------------------------
 
-_ZERO = F.lit(0).cast("bigint")
+def _zero():
+    return F.lit(0).cast("bigint")
 
 
 def state_delta(enriched_rows: DataFrame, sign: int) -> DataFrame:
@@ -209,7 +210,7 @@ def merge_state(state: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def _status_n(status: str):
-    return F.sum(F.when(F.col("Fraud_Status") == status, F.col("n")).otherwise(_ZERO))
+    return F.sum(F.when(F.col("Fraud_Status") == status, F.col("n")).otherwise(_zero()))
 
 
 def reports_from_state(state: DataFrame, counters: DataFrame) -> dict[str, DataFrame]:
@@ -217,7 +218,7 @@ def reports_from_state(state: DataFrame, counters: DataFrame) -> dict[str, DataF
     dated = state.where(F.col("hour_start").isNotNull())
     per_type = state.groupBy("Business_Type").agg(
         F.sum("n").alias("n"),
-        F.sum(F.when(F.col("is_debit"), F.col("n")).otherwise(_ZERO)).alias("n_debit"),
+        F.sum(F.when(F.col("is_debit"), F.col("n")).otherwise(_zero())).alias("n_debit"),
         _status_n(R.FRAUD).alias("n_fraud"),
         _status_n(R.LEGITIMATE).alias("n_legit"),
         _status_n(R.UNKNOWN).alias("n_unknown"),
@@ -235,7 +236,7 @@ def reports_from_state(state: DataFrame, counters: DataFrame) -> dict[str, DataF
         .withColumn("fraud_rate", R._rate("fraud_transactions", "total_transactions"))
         .orderBy("hour")
     )
-    counts = state.agg(*[F.coalesce(_status_n(s), _ZERO).alias(f"n{i}") for i, s in enumerate(R.STATUS_ORDER)])
+    counts = state.agg(*[F.coalesce(_status_n(s), _zero()).alias(f"n{i}") for i, s in enumerate(R.STATUS_ORDER)])
     rows = F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(R.STATUS_LABELS[s]).alias("Fraud_Status"), F.col(f"n{i}").alias("count"))
         for i, s in enumerate(R.STATUS_ORDER)
@@ -248,8 +249,8 @@ def reports_from_state(state: DataFrame, counters: DataFrame) -> dict[str, DataF
     crosstab = (
         state.where(F.col("Fraud_Status").isin(*R.STATUS_ORDER))
         .groupBy("Fraud_Status")
-        .agg(F.sum(F.when(F.col("is_debit"), F.col("n")).otherwise(_ZERO)).alias("Debit"),
-             F.sum(F.when(~F.col("is_debit"), F.col("n")).otherwise(_ZERO)).alias("Credit"))
+        .agg(F.sum(F.when(F.col("is_debit"), F.col("n")).otherwise(_zero())).alias("Debit"),
+             F.sum(F.when(~F.col("is_debit"), F.col("n")).otherwise(_zero())).alias("Credit"))
         .orderBy(R._status_position())
     )
     whole = F.col("Debit") + F.col("Credit")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from cardlake.operators import approx, audit, cleaning, enrichment, reports
+from cardlake.operators import approx, audit, cleaning, enrichment, fraud_model, reports
 from cardlake.plans import pipeline
 from cardlake.sources.sinks import new_work_folder
 from cardlake.sources.tables import read_inputs
@@ -330,3 +330,18 @@ def approx_amount_percentiles_by_business_type(spark: SparkSession, folder: str)
     return approx.approx_amount_percentiles_by_business_type(_enriched(spark, folder))
 
 
+
+
+# --- Fraud model -----------------------------------------------------------
+
+def fraud_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out ranking quality (ROC AUC) of the fraud classifier."""
+    return fraud_model.evaluate(_enriched(spark, folder))
+
+
+def fraud_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud probability for every clean transaction."""
+    run = pipeline.stages_from(spark, folder)
+    with_merchants = enrichment.fill_unknown(
+        enrichment.join_merchants(run.clean, run.inputs.merchant_codes), ("Category", "Business_Type"))
+    return fraud_model.risk_scores(run.enriched, with_merchants)

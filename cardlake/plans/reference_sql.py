@@ -409,3 +409,6 @@ PUBLISHED_REPORTS_LONG_SQL = _W + ", " + _STATUS_COUNTS + ", " + _CROSSTAB + "\n
 PUBLISHED_REPORT_ROWS_SQL = _W + ", " + _STATUS_COUNTS + ", " + _CROSSTAB + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report, count(*) AS rows FROM ({body})" for name, (key, body, metrics) in _REPORT_BODIES.items()
 )
+
+# Records failing the error, completeness or zero-amount filter, with the reason.
+FILTER_REJECTIONS_SQL = _W + ", " + _REJECTED + " SELECT * FROM rejected WHERE reason <> 'duplicate'"
