@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import reports as R
 from cardlake.operators.cleaning import clean_transactions, keep_latest
 from cardlake.operators.enrichment import enrich_transactions, fill_unknown, join_fraud_labels
-from cardlake.plans.pipeline import REPORT_NAMES
+from cardlake.plans.batch_job import REPORT_NAMES
 from cardlake.plans.store import BUCKET, DEFAULT_BUCKETS, BucketStore, Snapshot, affected_buckets, bucket_of
 from cardlake.sources.sinks import read_committed, replace_table
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from cardlake.operators import approx, audit, cleaning, enrichment, fraud_model, reports
-from cardlake.plans import pipeline
+from cardlake.plans import batch_job
 from cardlake.sources.sinks import new_work_folder
 from cardlake.sources.tables import read_inputs
 
@@ -22,7 +22,7 @@ US_DATE_PATTERN = "MM/dd/yyyy HH:mm"
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline.stages_from(spark, folder).enriched
+    return batch_job.stages_from(spark, folder).enriched
 
 
 # --- Loading ---------------------------------------------------------------
@@ -97,7 +97,7 @@ def keep_latest_dated(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The whole cleaning chain."""
-    return pipeline.stages_from(spark, folder).clean
+    return batch_job.stages_from(spark, folder).clean
 
 
 def classify_payment(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,13 +109,13 @@ def classify_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records with raw merchant attributes."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     return enrichment.join_merchants(run.clean, run.inputs.merchant_codes)
 
 
 def join_fraud_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Clean records with the raw fraud status."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     return enrichment.join_fraud_labels(run.clean, run.inputs.fraud_labels)
 
 
@@ -126,14 +126,14 @@ def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, clean, enrich and write the enriched table; read it back."""
-    return pipeline.run_enrichment(spark, folder, new_work_folder(spark, "enriched"))
+    return batch_job.run_enrichment(spark, folder, new_work_folder(spark, "enriched"))
 
 
 # --- Summaries and reports -------------------------------------------------
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records before and after cleaning."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     return audit.cleaning_summary(run.inputs.transactions, run.clean)
 
 
@@ -189,13 +189,13 @@ def top_business_types_by_fraud_amount(spark: SparkSession, folder: str) -> Data
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All seven published tables in one long table."""
-    return pipeline.reports_long(pipeline.build_reports(pipeline.stages_from(spark, folder)))
+    return batch_job.reports_long(batch_job.build_reports(batch_job.stages_from(spark, folder)))
 
 
 def write_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven published tables and count each one read back."""
-    tables = pipeline.build_reports(pipeline.stages_from(spark, folder))
-    return pipeline.write_reports(tables, new_work_folder(spark, "reports"))
+    tables = batch_job.build_reports(batch_job.stages_from(spark, folder))
+    return batch_job.write_reports(tables, new_work_folder(spark, "reports"))
 
 
 def fraud_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +292,7 @@ def rejections_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records surviving each cleaning stage and the joins."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     return audit.cleaning_stage_counts(run.inputs.transactions, run.clean, run.enriched)
 
 
@@ -303,13 +303,13 @@ def duplicate_transaction_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_merchant_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant codes of clean records missing from the code list."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     return audit.unmatched_merchant_codes(run.clean, run.inputs.merchant_codes)
 
 
 def lookup_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup keys listed more than once and the clean records they multiply."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     return audit.lookup_key_fanout(run.clean, run.inputs.merchant_codes, run.inputs.fraud_labels)
 
 
@@ -341,7 +341,7 @@ def fraud_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud probability for every clean transaction."""
-    run = pipeline.stages_from(spark, folder)
+    run = batch_job.stages_from(spark, folder)
     with_merchants = enrichment.fill_unknown(
         enrichment.join_merchants(run.clean, run.inputs.merchant_codes), ("Category", "Business_Type"))
     return fraud_model.risk_scores(run.enriched, with_merchants)

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.operators import approx, fraud_model, reports
-from cardlake.plans import pipeline
+from cardlake.plans import batch_job
 
 
 @pytest.fixture(scope="module")
 def enriched(spark, data_dir):
-    return pipeline.stages_from(spark, f"{data_dir}/sf0.01").enriched.checkpoint()
+    return batch_job.stages_from(spark, f"{data_dir}/sf0.01").enriched.checkpoint()
 
 
 def test_distinct_counts_within_five_percent(enriched):

@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 
 from cardlake.operators import audit, reports
-from cardlake.plans import pipeline
+from cardlake.plans import batch_job
 from cardlake.sources.tables import read_inputs
 
 TRANSACTIONS_CSV = '''id,date,amount,mcc,errors
@@ -86,7 +86,7 @@ def _write(folder, transactions=TRANSACTIONS_CSV):
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     folder = _write(tmp_path_factory.mktemp("edge"))
-    return pipeline.stages(read_inputs(spark, folder, fmt="csv"))
+    return batch_job.stages(read_inputs(spark, folder, fmt="csv"))
 
 
 def ts(s):
@@ -150,7 +150,7 @@ def test_rejected_plus_clean_is_raw(run):
 
 def test_reordered_header_and_extra_columns(spark, tmp_path):
     folder = _write(tmp_path, TRANSACTIONS_REORDERED_CSV)
-    other = pipeline.stages(read_inputs(spark, folder, fmt="csv"))
+    other = batch_job.stages(read_inputs(spark, folder, fmt="csv"))
     assert tuple(reports.merging_summary(other.enriched).first()) == (9, 3, 6, 4, 2, 2, 4, 2, 2, 1)
     notes = {r.note for r in other.clean.select("note").collect()}
     assert 'said "hi"' in notes

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import audit
 from cardlake.operators.cleaning import clean_transactions
 from cardlake.operators.enrichment import enrich_transactions
-from cardlake.plans import incremental, pipeline
+from cardlake.plans import batch_job, incremental
 from cardlake.plans.store import BucketStore
 from cardlake.sources.sinks import read_committed, replace_table
 from cardlake.sources.tables import load_fraud_labels, load_transactions, read_inputs
@@ -40,7 +40,7 @@ def folder(data_dir):
 
 @pytest.fixture(scope="module")
 def whole(spark, folder):
-    return pipeline.stages_from(spark, folder)
+    return batch_job.stages_from(spark, folder)
 
 
 def _root():
@@ -86,29 +86,29 @@ def test_refreshed_reports_equal_full_reports(spark, folder, whole):
     root, out = _root(), _root()
     counts = incremental.refresh_reports(spark, root, out, batches, whole.inputs.merchant_codes,
                                          whole.inputs.fraud_labels, BUCKETS)
-    full = pipeline.build_reports(whole)
-    for name in pipeline.REPORT_NAMES:
+    full = batch_job.build_reports(whole)
+    for name in batch_job.REPORT_NAMES:
         _same(full[name], read_committed(spark, f"{out}/{name}"))
-    assert {r.report: r.rows for r in counts.collect()} == {n: full[n].count() for n in pipeline.REPORT_NAMES}
+    assert {r.report: r.rows for r in counts.collect()} == {n: full[n].count() for n in batch_job.REPORT_NAMES}
 
 
 def test_run_enrichment_is_idempotent_and_atomic(spark, folder, whole):
     out = _root() + "/enriched"
-    first = pipeline.run_enrichment(spark, folder, out)
+    first = batch_job.run_enrichment(spark, folder, out)
     _same(whole.enriched, first)
     # Files of a run that stopped before committing are never read.
     whole.enriched.limit(5).write.parquet(f"{out}/runs/stopped-run")
-    second = pipeline.run_enrichment(spark, folder, out)
+    second = batch_job.run_enrichment(spark, folder, out)
     _same(whole.enriched, second)
     _same(whole.enriched, read_committed(spark, out))
 
 
 def test_write_reports_replaces_tables(spark, whole):
     out = _root()
-    tables = pipeline.build_reports(whole)
-    pipeline.write_reports(tables, out)
-    counts = pipeline.write_reports(tables, out)
-    assert {r.report: r.rows for r in counts.collect()} == {n: tables[n].count() for n in pipeline.REPORT_NAMES}
+    tables = batch_job.build_reports(whole)
+    batch_job.write_reports(tables, out)
+    counts = batch_job.write_reports(tables, out)
+    assert {r.report: r.rows for r in counts.collect()} == {n: tables[n].count() for n in batch_job.REPORT_NAMES}
     assert dict(read_committed(spark, f"{out}/avg_amount_by_date").dtypes)["date"] == "date"
 
 

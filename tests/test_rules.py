@@ -9,7 +9,7 @@ import pytest
 
 
 from cardlake.operators import cleaning, reports
-from cardlake.plans import pipeline
+from cardlake.plans import batch_job
 from cardlake.sources.tables import (
     Inputs,
     check_no_clashes,
@@ -34,7 +34,7 @@ def labels(spark, rows):
 
 
 def enriched(spark, t_rows, m_rows=(("5411", "Retail", "Grocery"),), l_rows=(("1", "No"),)):
-    run = pipeline.stages(Inputs(txns(spark, list(t_rows)), merchants(spark, list(m_rows)), labels(spark, list(l_rows))))
+    run = batch_job.stages(Inputs(txns(spark, list(t_rows)), merchants(spark, list(m_rows)), labels(spark, list(l_rows))))
     return run
 
 
