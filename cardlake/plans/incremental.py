@@ -30,7 +30,7 @@ from cardlake.operators import reports as R
 from cardlake.operators.cleaning import clean_transactions, keep_latest
 from cardlake.operators.enrichment import enrich_transactions, fill_unknown, join_fraud_labels
 from cardlake.plans.batch_job import REPORT_NAMES
-from cardlake.plans.store import BUCKET, DEFAULT_BUCKETS, BucketStore, Snapshot, affected_buckets, bucket_of
+from cardlake.plans.store import BUCKET, DEFAULT_BUCKETS, BucketStore, Snapshot, affected_buckets, bucket_of, cluster_buckets
 from cardlake.sources.sinks import read_committed, replace_table
 
 CLEAN = "clean"
@@ -68,12 +68,12 @@ class CleanChange:
 def _merge_latest(rows: DataFrame) -> DataFrame:
     """Keep-latest over stored rows and a batch's survivors, one shuffle by bucket.
 
-    Partitioning by bucket also clusters every (id, mcc, amount) group, so
-    the ranking window needs no exchange of its own, and each task ends up
-    holding whole buckets: one file per bucket is written.  Both inputs are
-    already deduplicated, so no group holds more than two rows here.
+    Range partitioning by bucket and key clusters every (id, mcc, amount)
+    group, so the ranking window needs no exchange of its own, while a
+    large bucket is still cut across tasks.  Both inputs are already
+    deduplicated, so no group holds more than two rows here.
     """
-    return keep_latest(rows.repartition(BUCKET), keys=(BUCKET, "id", "mcc", "amount"))
+    return keep_latest(cluster_buckets(rows, "id", "mcc", "amount"), keys=(BUCKET, "id", "mcc", "amount"))
 
 
 def prepare_clean_merge(spark: SparkSession, store: BucketStore, snap: Snapshot, loaded_batch: DataFrame,
@@ -129,8 +129,8 @@ def start_enriched(spark: SparkSession, store: BucketStore, unlabelled: DataFram
     if snap.has_table(ENRICHED):
         return snap
     base = unlabelled.drop("Fraud_Status")
-    base_written = store.write_buckets(_with_bucket(base, store).repartition(BUCKET), BASE)
-    enriched_written = store.write_buckets(_with_bucket(unlabelled, store).repartition(BUCKET), ENRICHED)
+    base_written = store.write_buckets(cluster_buckets(_with_bucket(base, store), "id", "mcc", "amount"), BASE)
+    enriched_written = store.write_buckets(cluster_buckets(_with_bucket(unlabelled, store), "id", "mcc", "amount"), ENRICHED)
     every = set(range(store.buckets))
     return store.commit(spark, snap, "start", buckets={
         BASE: (base.schema, every, base_written),
@@ -151,7 +151,7 @@ def apply_labels(spark: SparkSession, store: BucketStore, label_batch: DataFrame
     try:
         affected = affected_buckets(labels, store.buckets)
         old_labels = _read_or_empty(spark, store, snap, LABELS, labels, affected)
-        label_written = store.write_buckets(_with_bucket(old_labels.unionByName(labels), store).repartition(BUCKET), LABELS)
+        label_written = store.write_buckets(cluster_buckets(_with_bucket(old_labels.unionByName(labels), store), "id", "Fraud_Status"), LABELS)
     finally:
         labels.unpersist()
     staged = Snapshot(snap.version, snap.batch_ids, dict(snap.tables))
@@ -160,7 +160,7 @@ def apply_labels(spark: SparkSession, store: BucketStore, label_batch: DataFrame
     base = store.read(spark, snap, BASE, affected)
     rebuilt = fill_unknown(join_fraud_labels(base, all_labels), ("Fraud_Status",))
     enriched_schema = store.read(spark, snap, ENRICHED, set()).schema
-    written = store.write_buckets(_with_bucket(rebuilt.select(*enriched_schema.names), store).repartition(BUCKET), ENRICHED)
+    written = store.write_buckets(cluster_buckets(_with_bucket(rebuilt.select(*enriched_schema.names), store), "id", "mcc", "amount"), ENRICHED)
     return store.commit(spark, snap, batch_id, buckets={
         LABELS: (old_labels.schema, affected, label_written),
         ENRICHED: (enriched_schema, affected, written),
