@@ -268,6 +268,30 @@ def fraud_rate_by_category(enriched: DataFrame) -> DataFrame:
     )
 
 
+def fraud_rate_by_payment_channel(enriched: DataFrame) -> DataFrame:
+    """Per payment channel (chip, swipe, online): rows, ``Yes`` rows, percentage and fraudulent amount."""
+    return (
+        enriched.groupBy("use_chip")
+        .agg(
+            F.count(F.lit(1)).alias("total_transactions"),
+            _count_where(_status_is(FRAUD)).alias("fraud_transactions"),
+            F.coalesce(_abs_sum(_status_is(FRAUD)), F.lit(0)).cast("double").alias("fraud_amount"),
+        )
+        .select("use_chip", "total_transactions", "fraud_transactions",
+                _rate("fraud_transactions", "total_transactions").alias("fraud_rate"), "fraud_amount")
+        .orderBy("use_chip")
+    )
+
+
+def fraud_rate_by_merchant_state(enriched: DataFrame) -> DataFrame:
+    """Per merchant state: rows, ``Yes`` rows and fraud percentage.
+
+    Transactions without a merchant state (online purchases) form their own
+    group with a null state, listed first.
+    """
+    return _fraud_rate_by(enriched, "merchant_state").orderBy(F.col("merchant_state").asc_nulls_first())
+
+
 def fraud_amount_by_date(enriched: DataFrame) -> DataFrame:
     """Per calendar date with fraud: count and absolute amount of ``Yes`` rows."""
     return (

@@ -208,6 +208,16 @@ def fraud_rate_by_business_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fraud_rate_by_business_type(_enriched(spark, folder))
 
 
+def fraud_rate_by_payment_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud percentage and fraudulent amount per payment channel."""
+    return reports.fraud_rate_by_payment_channel(_enriched(spark, folder))
+
+
+def fraud_rate_by_merchant_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud percentage per merchant state, online purchases as a null state."""
+    return reports.fraud_rate_by_merchant_state(_enriched(spark, folder))
+
+
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage and amount per merchant category."""
     return reports.fraud_rate_by_category(_enriched(spark, folder))

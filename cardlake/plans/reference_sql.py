@@ -240,6 +240,17 @@ SELECT Category, count(*) AS total_transactions, {_YES} AS fraud_transactions,
        CAST(coalesce(sum(abs(amount)) FILTER (WHERE Fraud_Status = 'Yes'), 0) AS DOUBLE) AS fraud_amount
 FROM enriched GROUP BY 1 ORDER BY 1"""
 
+FRAUD_RATE_BY_PAYMENT_CHANNEL_SQL = _W + f"""
+SELECT use_chip, count(*) AS total_transactions, {_YES} AS fraud_transactions,
+       {_YES} / count(*) * 100 AS fraud_rate,
+       CAST(coalesce(sum(abs(amount)) FILTER (WHERE Fraud_Status = 'Yes'), 0) AS DOUBLE) AS fraud_amount
+FROM enriched GROUP BY 1 ORDER BY 1"""
+
+FRAUD_RATE_BY_MERCHANT_STATE_SQL = _W + f"""
+SELECT merchant_state, count(*) AS total_transactions, {_YES} AS fraud_transactions,
+       {_YES} / count(*) * 100 AS fraud_rate
+FROM enriched GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
 FRAUD_AMOUNT_BY_DATE_SQL = _W + """
 SELECT CAST(date AS DATE) AS date, count(*) AS fraud_transactions,
        CAST(sum(abs(amount)) AS DOUBLE) AS total_fraud_amount

@@ -181,3 +181,22 @@ def test_payment_type(spark):
     df = spark.createDataFrame([(Decimal("-1"),), (Decimal("2"),)], "amount decimal(24,6)")
     assert [r.payment_type for r in cleaning.classify_payment(df).collect()] == ["Debit", "Credit"]
 
+
+
+def test_channel_and_state_rates_count_odd_statuses_in_totals_only(spark):
+    schema = TXN_SCHEMA + ", use_chip string, merchant_state string"
+    rows = [
+        ("1", "2024-01-01 10:00:00", "$10", "5411", None, "Chip Transaction", "CA"),
+        ("2", "2024-01-01 11:00:00", "-$4", "5411", None, "Chip Transaction", "CA"),
+        ("3", "2024-01-02 12:00:00", "$7", "5411", None, "Online Transaction", None),
+        ("4", "2024-01-02 13:00:00", "$1", "5411", None, "Online Transaction", None),
+    ]
+    run = batch_job.stages(Inputs(
+        txns(spark, rows, schema),
+        merchants(spark, [("5411", "Retail", "Grocery")]),
+        labels(spark, [("1", "Yes"), ("2", "yes"), ("3", "Yes"), ("4", "No")]),
+    ))
+    channel = [tuple(r) for r in reports.fraud_rate_by_payment_channel(run.enriched).collect()]
+    assert channel == [("Chip Transaction", 2, 1, 50.0, 10.0), ("Online Transaction", 2, 1, 50.0, 7.0)]
+    state = [tuple(r) for r in reports.fraud_rate_by_merchant_state(run.enriched).collect()]
+    assert state == [(None, 2, 1, 50.0), ("CA", 2, 1, 50.0)]
