@@ -292,6 +292,25 @@ def fraud_rate_by_merchant_state(enriched: DataFrame) -> DataFrame:
     return _fraud_rate_by(enriched, "merchant_state").orderBy(F.col("merchant_state").asc_nulls_first())
 
 
+def repeat_fraud_cards(enriched: DataFrame) -> DataFrame:
+    """Cards with more than one ``Yes`` row: count, first and last fraud date, absolute fraudulent amount.
+
+    Ordered by the number of fraudulent rows, most first, then by card.
+    """
+    return (
+        enriched.where(_status_is(FRAUD))
+        .groupBy("card_id")
+        .agg(
+            F.count(F.lit(1)).alias("fraud_transactions"),
+            F.min("date").alias("first_fraud_date"),
+            F.max("date").alias("last_fraud_date"),
+            _abs_sum().cast("double").alias("fraud_amount"),
+        )
+        .where(F.col("fraud_transactions") > 1)
+        .orderBy(F.col("fraud_transactions").desc(), "card_id")
+    )
+
+
 def fraud_amount_by_date(enriched: DataFrame) -> DataFrame:
     """Per calendar date with fraud: count and absolute amount of ``Yes`` rows."""
     return (

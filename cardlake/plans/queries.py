@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from cardlake.operators import approx, audit, cleaning, enrichment, fraud_model, reports
+from cardlake.operators import approx, audit, cleaning, enrichment, fraud_model, reports, velocity
 from cardlake.plans import batch_job
 from cardlake.sources.sinks import new_work_folder
 from cardlake.sources.tables import read_inputs
@@ -218,6 +218,16 @@ def fraud_rate_by_merchant_state(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fraud_rate_by_merchant_state(_enriched(spark, folder))
 
 
+def repeat_fraud_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards hit by fraud more than once, with count, first and last date and amount."""
+    return reports.repeat_fraud_cards(_enriched(spark, folder))
+
+
+def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean transaction with its card's activity over the hour and the day up to it."""
+    return velocity.card_velocity(batch_job.stages_from(spark, folder).clean)
+
+
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage and amount per merchant category."""
     return reports.fraud_rate_by_category(_enriched(spark, folder))

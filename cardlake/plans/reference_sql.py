@@ -251,6 +251,23 @@ SELECT merchant_state, count(*) AS total_transactions, {_YES} AS fraud_transacti
        {_YES} / count(*) * 100 AS fraud_rate
 FROM enriched GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
+REPEAT_FRAUD_CARDS_SQL = _W + """
+SELECT card_id, count(*) AS fraud_transactions, min(date) AS first_fraud_date, max(date) AS last_fraud_date,
+       CAST(sum(abs(amount)) AS DOUBLE) AS fraud_amount
+FROM enriched WHERE Fraud_Status = 'Yes'
+GROUP BY 1 HAVING count(*) > 1 ORDER BY 2 DESC, 1"""
+
+# Same-card counts and absolute amounts over the hour and the day up to each clean transaction.
+CARD_VELOCITY_SQL = _W + """
+SELECT id, mcc, amount, card_id, date,
+  CASE WHEN date IS NOT NULL THEN count(*) OVER h END AS txn_count_1h,
+  CASE WHEN date IS NOT NULL THEN sum(abs(amount)) OVER h END AS amount_1h,
+  CASE WHEN date IS NOT NULL THEN count(*) OVER d END AS txn_count_24h,
+  CASE WHEN date IS NOT NULL THEN sum(abs(amount)) OVER d END AS amount_24h
+FROM clean
+WINDOW h AS (PARTITION BY card_id, date IS NULL ORDER BY date RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
+       d AS (PARTITION BY card_id, date IS NULL ORDER BY date RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW)"""
+
 FRAUD_AMOUNT_BY_DATE_SQL = _W + """
 SELECT CAST(date AS DATE) AS date, count(*) AS fraud_transactions,
        CAST(sum(abs(amount)) AS DOUBLE) AS total_fraud_amount

@@ -51,3 +51,10 @@ def test_distinct_counts_need_no_expand(spark, folder):
 def test_scans_read_only_needed_columns(spark, folder):
     df = q.load_fraud_labels(spark, folder).select("id")
     assert "struct<id:string>" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_card_velocity_windows_share_one_exchange_by_card_and_day(spark, folder):
+    plan = plan_text(q.card_velocity(spark, folder))
+    velocity_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(card_id" in line]
+    assert len(velocity_exchanges) == 1
+    assert "__day" in velocity_exchanges[0]

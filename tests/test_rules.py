@@ -200,3 +200,26 @@ def test_channel_and_state_rates_count_odd_statuses_in_totals_only(spark):
     assert channel == [("Chip Transaction", 2, 1, 50.0, 10.0), ("Online Transaction", 2, 1, 50.0, 7.0)]
     state = [tuple(r) for r in reports.fraud_rate_by_merchant_state(run.enriched).collect()]
     assert state == [(None, 2, 1, 50.0), ("CA", 2, 1, 50.0)]
+
+
+def test_card_velocity_crosses_midnight_and_keeps_undated(spark):
+    from cardlake.operators.velocity import card_velocity
+
+    rows = [
+        (1, 5411, Decimal("10"), 7, dt.datetime(2024, 1, 1, 23, 30)),
+        (2, 5411, Decimal("-4"), 7, dt.datetime(2024, 1, 2, 0, 15)),
+        (3, 5411, Decimal("5"), 7, dt.datetime(2024, 1, 2, 0, 15)),
+        (4, 5411, Decimal("1"), 7, dt.datetime(2024, 1, 2, 23, 45)),
+        (5, 5411, Decimal("2"), 8, dt.datetime(2024, 1, 2, 0, 20)),
+        (6, 5411, Decimal("3"), 7, None),
+    ]
+    clean = spark.createDataFrame(rows, "id long, mcc long, amount decimal(24,6), card_id long, date timestamp_ntz")
+    got = {r.id: (r.txn_count_1h, r.amount_1h, r.txn_count_24h, r.amount_24h) for r in card_velocity(clean).collect()}
+    assert got == {
+        1: (1, Decimal("10"), 1, Decimal("10")),
+        2: (3, Decimal("19"), 3, Decimal("19")),
+        3: (3, Decimal("19"), 3, Decimal("19")),
+        4: (1, Decimal("1"), 3, Decimal("10")),
+        5: (1, Decimal("2"), 1, Decimal("2")),
+        6: (None, None, None, None),
+    }
