@@ -103,19 +103,25 @@ def load_fraud_labels(raw: DataFrame) -> DataFrame:
     return df.select(whole_long_from_text("id").alias("id"), "Fraud_Status")
 
 
+# Inputs read as fewer splits than this are small (a few gigabytes at
+# most), so dealing them out again is cheap; anything larger already gives
+# the scan stage enough tasks and is never moved.
+SPREAD_BELOW_SPLITS = 64
+
+
 def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a table read as fewer splits than the session has cores.
+    """Spread a small table read as fewer splits than the session has cores.
 
     Parsing runs in the scan stage, one task per split.  A small table
     stored as a single row group would be parsed by one task while the
     others idle; this deals its rows round-robin to one task per core
-    first.  Large inputs arrive in thousands of splits and pass through
-    unchanged, so the extra exchange only ever moves small inputs.  The
-    condition on the partition id holds for every row; because Spark
-    cannot move it, the parsing filters stay above the exchange and run
-    in every task.
+    (at most ``SPREAD_BELOW_SPLITS``) first.  Inputs of that many splits or
+    more pass through unchanged, so the extra exchange only ever moves
+    small inputs, however many cores the cluster has.  The condition on
+    the partition id holds for every row; because Spark cannot move it,
+    the parsing filters stay above the exchange and run in every task.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_BELOW_SPLITS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target).where(F.spark_partition_id() >= 0)

@@ -58,3 +58,13 @@ def test_card_velocity_windows_share_one_exchange_by_card_and_day(spark, folder)
     velocity_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(card_id" in line]
     assert len(velocity_exchanges) == 1
     assert "__day" in velocity_exchanges[0]
+
+
+def test_only_small_inputs_are_spread(spark):
+    from cardlake.sources.tables import SPREAD_BELOW_SPLITS, spread_input
+
+    target = min(spark.sparkContext.defaultParallelism, SPREAD_BELOW_SPLITS)
+    one_split = spark.range(1000).coalesce(1)
+    assert spread_input(one_split).rdd.getNumPartitions() == target
+    many = spark.range(1000).repartition(target)
+    assert spread_input(many) is many
