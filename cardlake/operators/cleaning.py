@@ -120,6 +120,25 @@ def clean_transactions(loaded: DataFrame, pattern: str | None = None, undated_wi
     return keep_latest(typed_candidates(loaded, pattern), undated_wins=undated_wins)
 
 
+def latest_dates(candidates: DataFrame, keys: tuple[str, ...] = DEDUP_KEY, order: str = "date") -> DataFrame:
+    """One row per key group with the date of the record ``keep_latest`` keeps.
+
+    The same rows as ``keep_latest(candidates).select(*keys, order)``.  Every
+    copy in a group shares the key, and the kept copy's date is null when
+    any copy is undated, else the latest.  It is planned as a hash
+    aggregation, combined before the shuffle, over the key and date columns
+    alone.  Consumers that read no other clean column skip scanning the
+    rest of the record and sorting whole records for the tie-break.
+    """
+    dated, copies = F.count(order), F.count(F.lit(1))
+    return candidates.groupBy(*keys).agg(F.when(dated == copies, F.max(order)).alias(order))
+
+
+def clean_key_dates(loaded: DataFrame, pattern: str | None = None) -> DataFrame:
+    """The clean table's ``id``, ``mcc``, ``amount`` and ``date`` columns only (see ``latest_dates``)."""
+    return latest_dates(typed_candidates(loaded, pattern))
+
+
 def classify_payment(df: DataFrame, col: str = "amount") -> DataFrame:
     """Add ``payment_type``: ``Debit`` for negative amounts, else ``Credit``."""
     return df.withColumn("payment_type", payment_type(col))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import audit, reports
-from cardlake.operators.cleaning import clean_transactions
+from cardlake.operators.cleaning import clean_key_dates, clean_transactions
 from cardlake.operators.enrichment import enrich_transactions
 from cardlake.sources.sinks import read_committed, replace_table, write_tables
 from cardlake.sources.tables import (
@@ -73,6 +73,26 @@ def stages_from(spark: SparkSession, folder: str, fmt: str = "parquet", date_pat
     return stages(read_inputs(spark, folder, fmt), date_pattern)
 
 
+def report_stages(inputs: Inputs, date_pattern: str | None = None) -> Stages:
+    """Like ``stages``, narrowed to the columns the reports read.
+
+    The clean table keeps only its key and date (``clean_key_dates``), and
+    the enriched table adds the category, business type and fraud status.
+    Reports over it equal reports over the full enriched table, but the
+    scan reads five transaction columns and deduplication is an
+    aggregation rather than a sort of whole records.
+    """
+    clean = clean_key_dates(inputs.transactions, date_pattern)
+    enriched = enrich_transactions(clean, inputs.merchant_codes, inputs.fraud_labels)
+    return Stages(inputs, clean, enriched)
+
+
+def report_stages_from(spark: SparkSession, folder: str, fmt: str = "parquet",
+                       date_pattern: str | None = None) -> Stages:
+    """Read the three inputs in ``folder`` and plan the narrowed cleaning and enrichment."""
+    return report_stages(read_inputs(spark, folder, fmt), date_pattern)
+
+
 def validated_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> Inputs:
     """Read the raw inputs, check required and clashing columns, then load them."""
     raw_t = spread_input(read_table(spark, input_path(folder, "transactions", fmt), fmt))

@@ -25,6 +25,11 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     return batch_job.stages_from(spark, folder).enriched
 
 
+def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows narrowed to key, date, amount and the three attributes."""
+    return batch_job.report_stages_from(spark, folder).enriched
+
+
 # --- Loading ---------------------------------------------------------------
 
 def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,79 +138,79 @@ def run_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Records before and after cleaning."""
-    run = batch_job.stages_from(spark, folder)
+    run = batch_job.report_stages_from(spark, folder)
     return audit.cleaning_summary(run.inputs.transactions, run.clean)
 
 
 def merging_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Ten counts describing the enriched table."""
-    return reports.merging_summary(_enriched(spark, folder))
+    return reports.merging_summary(_report_rows(spark, folder))
 
 
 def transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows in total, by sign and by standard status."""
-    return reports.transaction_counts(_enriched(spark, folder))
+    return reports.transaction_counts(_report_rows(spark, folder))
 
 
 def business_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct business types overall and per standard status."""
-    return reports.business_type_counts(_enriched(spark, folder))
+    return reports.business_type_counts(_report_rows(spark, folder))
 
 
 def avg_amount_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Mean signed amount per calendar date."""
-    return reports.avg_amount_by_date(_enriched(spark, folder))
+    return reports.avg_amount_by_date(_report_rows(spark, folder))
 
 
 def fraud_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage per hour of day."""
-    return reports.fraud_rate_by_hour(_enriched(spark, folder))
+    return reports.fraud_rate_by_hour(_report_rows(spark, folder))
 
 
 def fraud_status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and shares of Yes, No and Unknown."""
-    return reports.fraud_status_distribution(_enriched(spark, folder))
+    return reports.fraud_status_distribution(_report_rows(spark, folder))
 
 
 def fraud_status_report(spark: SparkSession, folder: str) -> DataFrame:
     """The status distribution in published form."""
-    return reports.fraud_status_report(_enriched(spark, folder))
+    return reports.fraud_status_report(_report_rows(spark, folder))
 
 
 def debit_credit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Status by payment type cross-tab."""
-    return reports.debit_credit_counts(_enriched(spark, folder))
+    return reports.debit_credit_counts(_report_rows(spark, folder))
 
 
 def debit_credit_by_fraud_status(spark: SparkSession, folder: str) -> DataFrame:
     """Debit and credit counts and shares per status."""
-    return reports.debit_credit_by_fraud_status(_enriched(spark, folder))
+    return reports.debit_credit_by_fraud_status(_report_rows(spark, folder))
 
 
 def top_business_types_by_fraud_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Five business types with the largest fraudulent amount."""
-    return reports.top_business_types_by_fraud_amount(_enriched(spark, folder))
+    return reports.top_business_types_by_fraud_amount(_report_rows(spark, folder))
 
 
 def build_reports(spark: SparkSession, folder: str) -> DataFrame:
     """All seven published tables in one long table."""
-    return batch_job.reports_long(batch_job.build_reports(batch_job.stages_from(spark, folder)))
+    return batch_job.reports_long(batch_job.build_reports(batch_job.report_stages_from(spark, folder)))
 
 
 def write_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven published tables and count each one read back."""
-    tables = batch_job.build_reports(batch_job.stages_from(spark, folder))
+    tables = batch_job.build_reports(batch_job.report_stages_from(spark, folder))
     return batch_job.write_reports(tables, new_work_folder(spark, "reports"))
 
 
 def fraud_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage per calendar date."""
-    return reports.fraud_rate_by_date(_enriched(spark, folder))
+    return reports.fraud_rate_by_date(_report_rows(spark, folder))
 
 
 def fraud_rate_by_business_type(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage per business type."""
-    return reports.fraud_rate_by_business_type(_enriched(spark, folder))
+    return reports.fraud_rate_by_business_type(_report_rows(spark, folder))
 
 
 def fraud_rate_by_payment_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,72 +235,72 @@ def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage and amount per merchant category."""
-    return reports.fraud_rate_by_category(_enriched(spark, folder))
+    return reports.fraud_rate_by_category(_report_rows(spark, folder))
 
 
 def fraud_amount_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Fraudulent count and amount per calendar date."""
-    return reports.fraud_amount_by_date(_enriched(spark, folder))
+    return reports.fraud_amount_by_date(_report_rows(spark, folder))
 
 
 def avg_amount_by_date_and_payment_type(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and mean amount per calendar date and payment type."""
-    return reports.avg_amount_by_date_and_payment_type(_enriched(spark, folder))
+    return reports.avg_amount_by_date_and_payment_type(_report_rows(spark, folder))
 
 
 def fraud_rate_by_hour_and_payment_type(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage per hour of day and payment type."""
-    return reports.fraud_rate_by_hour_and_payment_type(_enriched(spark, folder))
+    return reports.fraud_rate_by_hour_and_payment_type(_report_rows(spark, folder))
 
 
 def debit_credit_by_business_type(spark: SparkSession, folder: str) -> DataFrame:
     """Debit and credit counts and shares per business type."""
-    return reports.debit_credit_by_business_type(_enriched(spark, folder))
+    return reports.debit_credit_by_business_type(_report_rows(spark, folder))
 
 
 def monthly_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, total, fraud count, rate and amount per month."""
-    return reports.monthly_fraud_summary(_enriched(spark, folder))
+    return reports.monthly_fraud_summary(_report_rows(spark, folder))
 
 
 def top_business_types_by_fraud_count(spark: SparkSession, folder: str) -> DataFrame:
     """Five business types with the most fraudulent rows."""
-    return reports.top_business_types_by_fraud_count(_enriched(spark, folder))
+    return reports.top_business_types_by_fraud_count(_report_rows(spark, folder))
 
 
 def top_categories_by_fraud_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Five categories with the largest fraudulent amount."""
-    return reports.top_categories_by_fraud_amount(_enriched(spark, folder))
+    return reports.top_categories_by_fraud_amount(_report_rows(spark, folder))
 
 
 def top_business_types_by_fraud_amount_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per month, five business types with the largest fraudulent amount."""
-    return reports.top_business_types_by_fraud_amount_by_month(_enriched(spark, folder))
+    return reports.top_business_types_by_fraud_amount_by_month(_report_rows(spark, folder))
 
 
 def fraud_rate_by_weekday_and_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage per weekday and hour of day."""
-    return reports.fraud_rate_by_weekday_and_hour(_enriched(spark, folder))
+    return reports.fraud_rate_by_weekday_and_hour(_report_rows(spark, folder))
 
 
 def status_by_business_type(spark: SparkSession, folder: str) -> DataFrame:
     """Status bucket counts per business type."""
-    return reports.status_by_business_type(_enriched(spark, folder))
+    return reports.status_by_business_type(_report_rows(spark, folder))
 
 
 def avg_amount_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and mean amount per hour of day."""
-    return reports.avg_amount_by_hour(_enriched(spark, folder))
+    return reports.avg_amount_by_hour(_report_rows(spark, folder))
 
 
 def business_type_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Count, total, mean, min and max amount per business type."""
-    return reports.business_type_amount_stats(_enriched(spark, folder))
+    return reports.business_type_amount_stats(_report_rows(spark, folder))
 
 
 def odd_fraud_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """Non-standard fraud status texts in the enriched table."""
-    return reports.odd_fraud_statuses(_enriched(spark, folder))
+    return reports.odd_fraud_statuses(_report_rows(spark, folder))
 
 
 # --- Audits ----------------------------------------------------------------
@@ -312,7 +317,7 @@ def rejections_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records surviving each cleaning stage and the joins."""
-    run = batch_job.stages_from(spark, folder)
+    run = batch_job.report_stages_from(spark, folder)
     return audit.cleaning_stage_counts(run.inputs.transactions, run.clean, run.enriched)
 
 
@@ -323,7 +328,7 @@ def duplicate_transaction_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_merchant_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Merchant codes of clean records missing from the code list."""
-    run = batch_job.stages_from(spark, folder)
+    run = batch_job.report_stages_from(spark, folder)
     return audit.unmatched_merchant_codes(run.clean, run.inputs.merchant_codes)
 
 
@@ -337,17 +342,17 @@ def lookup_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_business_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct business types from HyperLogLog sketches."""
-    return approx.approx_business_type_counts(_enriched(spark, folder))
+    return approx.approx_business_type_counts(_report_rows(spark, folder))
 
 
 def approx_median_amount_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median amount per calendar date."""
-    return approx.approx_median_amount_by_date(_enriched(spark, folder))
+    return approx.approx_median_amount_by_date(_report_rows(spark, folder))
 
 
 def approx_amount_percentiles_by_business_type(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount percentiles per business type."""
-    return approx.approx_amount_percentiles_by_business_type(_enriched(spark, folder))
+    return approx.approx_amount_percentiles_by_business_type(_report_rows(spark, folder))
 
 
 

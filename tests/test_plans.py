@@ -68,3 +68,21 @@ def test_only_small_inputs_are_spread(spark):
     assert spread_input(one_split).rdd.getNumPartitions() == target
     many = spark.range(1000).repartition(target)
     assert spread_input(many) is many
+
+
+def test_reports_scan_five_columns_and_aggregate_instead_of_sorting(spark, folder):
+    text = plan_text(q.fraud_rate_by_hour(spark, folder))
+    assert "ReadSchema: struct<id:string,date:string,amount:string,mcc:string,errors:string>" in text
+    assert "Window" not in text
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
+def test_narrowed_dedup_equals_full_dedup_projection(spark, data_dir, dataset):
+    from cardlake.operators.cleaning import clean_key_dates, clean_transactions
+    from cardlake.sources.tables import read_inputs
+
+    loaded = read_inputs(spark, f"{data_dir}/{dataset}").transactions
+    full = clean_transactions(loaded).select("id", "mcc", "amount", "date")
+    narrow = clean_key_dates(loaded)
+    assert narrow.count() == full.count()
+    assert narrow.exceptAll(full).count() == 0
