@@ -292,6 +292,16 @@ def fraud_rate_by_merchant_state(enriched: DataFrame) -> DataFrame:
     return _fraud_rate_by(enriched, "merchant_state").orderBy(F.col("merchant_state").asc_nulls_first())
 
 
+def fraud_rate_by_card_velocity(enriched_velocity: DataFrame) -> DataFrame:
+    """Per one-hour card count: rows, ``Yes`` rows and fraud percentage.
+
+    Input rows are enriched transactions carrying ``txn_count_1h`` (see
+    ``cardlake.operators.velocity``); undated ones form a null group, listed
+    first.  Shows whether bursts of activity on a card go with fraud.
+    """
+    return _fraud_rate_by(enriched_velocity, "txn_count_1h").orderBy(F.col("txn_count_1h").asc_nulls_first())
+
+
 def repeat_fraud_cards(enriched: DataFrame) -> DataFrame:
     """Cards with more than one ``Yes`` row: count, first and last fraud date, absolute fraudulent amount.
 

@@ -233,6 +233,14 @@ def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.card_velocity(batch_job.stages_from(spark, folder).clean)
 
 
+def fraud_rate_by_card_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud percentage by the card's number of transactions in the hour up to each one."""
+    run = batch_job.stages_from(spark, folder)
+    rows = enrichment.enrich_transactions(
+        velocity.card_velocity(run.clean), run.inputs.merchant_codes, run.inputs.fraud_labels)
+    return reports.fraud_rate_by_card_velocity(rows)
+
+
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage and amount per merchant category."""
     return reports.fraud_rate_by_category(_report_rows(spark, folder))

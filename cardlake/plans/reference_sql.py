@@ -268,6 +268,20 @@ FROM clean
 WINDOW h AS (PARTITION BY card_id, date IS NULL ORDER BY date RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
        d AS (PARTITION BY card_id, date IS NULL ORDER BY date RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND CURRENT ROW)"""
 
+# Fraud percentage per one-hour card count; each enriched row matches its clean row's count.
+FRAUD_RATE_BY_CARD_VELOCITY_SQL = _W + """, velocity AS (
+  SELECT id, mcc, amount,
+    CASE WHEN date IS NOT NULL THEN count(*) OVER (
+      PARTITION BY card_id, date IS NULL ORDER BY date
+      RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) END AS txn_count_1h
+  FROM clean
+)
+SELECT v.txn_count_1h, count(*) AS total_transactions,
+       count(*) FILTER (WHERE e.Fraud_Status = 'Yes') AS fraud_transactions,
+       count(*) FILTER (WHERE e.Fraud_Status = 'Yes') / count(*) * 100 AS fraud_rate
+FROM enriched e JOIN velocity v ON e.id = v.id AND e.mcc = v.mcc AND e.amount = v.amount
+GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
 FRAUD_AMOUNT_BY_DATE_SQL = _W + """
 SELECT CAST(date AS DATE) AS date, count(*) AS fraud_transactions,
        CAST(sum(abs(amount)) AS DOUBLE) AS total_fraud_amount
