@@ -86,3 +86,24 @@ def test_narrowed_dedup_equals_full_dedup_projection(spark, data_dir, dataset):
     narrow = clean_key_dates(loaded)
     assert narrow.count() == full.count()
     assert narrow.exceptAll(full).count() == 0
+
+
+def test_a_bucket_holding_one_busy_id_is_cut_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from cardlake.plans.store import BUCKET, bucket_of, cluster_buckets
+
+    # One id with many distinct (mcc, amount) pairs: every row falls in one bucket.
+    rows = spark.range(4000).select(
+        F.lit(7).cast("long").alias("id"), (F.col("id") % 97).alias("mcc"), F.col("id").cast("decimal(24,6)").alias("amount")
+    ).withColumn(BUCKET, bucket_of("id", 16))
+    assert rows.select(BUCKET).distinct().count() == 1
+    # Adaptive execution merges partitions this small into one; look at the ranges themselves.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sizes = cluster_buckets(rows, "id", "mcc", "amount").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(sizes) > 1
