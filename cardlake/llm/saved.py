@@ -1,0 +1,18 @@
+"""Intermediate tables kept in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cardlake.sources.sinks import new_work_folder
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and return it read back.
+
+    The copy cuts the lineage, survives the loss of any executor and fixes
+    values that depend on how the rows were partitioned.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
