@@ -26,10 +26,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-# Words whose pieces a task remembers from batch to batch.
-REMEMBERED_WORDS = 300_000
+# Words and neighbouring pieces that a task remembers from batch to batch.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PAIRS = 200_000
+# Words put in order at once, and characters of a very long text split at once; both bound memory.
+WORDS_AT_ONCE = 200_000
+PIECE = 1 << 20
 
-_NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
+_NORMAL, _USER, _BYTE = 1, 4, 6
+_MARKED = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
 class PieceModel:
@@ -60,16 +65,27 @@ class PieceModel:
         return spec
 
     @cached_property
-    def ranks(self) -> dict[str, tuple[float, int]]:
-        """Score and id of every piece that text can match."""
-        found = {p.piece: (p.score, i) for i, p in enumerate(self._spec.pieces) if p.type in (_NORMAL, _USER)}
+    def ids(self) -> dict[str, int]:
+        """Id of every piece that text can match."""
+        found = {p.piece: i for i, p in enumerate(self._spec.pieces) if p.type in (_NORMAL, _USER)}
         if any(SPACE in piece.lstrip(SPACE) for piece in found):
             raise ValueError("pieces that reach over a word's start are not supported")
         return found
 
     @cached_property
-    def _longest(self) -> int:
-        return max(map(len, self.ranks))
+    def _rank(self) -> dict[str, float]:
+        """When merging makes each piece of two or more letters: the lower, the earlier."""
+        return {p: -self._spec.pieces[i].score for p, i in self.ids.items() if len(p) > 1}
+
+    @cached_property
+    def _halves(self) -> dict[str, tuple[str, str]]:
+        """The two pieces that each piece is merged from; pieces that merging never makes are missing."""
+        halves = {}
+        for piece in self._rank:
+            steps = list(self._merge(piece))
+            if len(steps[-1]) == 1:
+                halves[piece] = tuple(steps[-2])
+        return halves
 
     @cached_property
     def _bytes(self) -> list[int]:
@@ -86,38 +102,51 @@ class PieceModel:
         ]
 
     @cached_property
-    def _agreeing(self) -> dict[tuple[str, str], bool]:
+    def _words(self) -> dict[str, tuple[int, ...]]:
         return {}
 
     @cached_property
-    def _words(self) -> dict[str, tuple[int, ...]]:
+    def _agreed(self) -> dict[tuple[str, str], bool]:
         return {}
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text by repeated merging, highest score and then leftmost first."""
+    def _merge(self, text: str) -> Iterator[list[str]]:
+        """The pieces of a short text after each merge, highest rank and then leftmost first."""
         parts = list(text)
         while True:
-            best = max(
-                ((self.ranks[a + b][0], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks),
-                default=None,
-            )
+            yield parts
+            best = min(((self._rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self._rank), default=None)
             if best is None:
-                return parts
-            at = -best[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+                return
+            at = best[1]
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]
 
     def _agree(self, before: str, piece: str) -> bool:
-        """Whether merging ``before + piece`` gives just these two; ``before`` may be empty."""
-        known = self._agreeing.get((before, piece))
-        if known is None:
-            known = self.merged(before + piece) == [p for p in (before, piece) if p]
-            self._agreeing[before, piece] = known
-        return known
+        """Whether merging ``before + piece`` gives just these two.
+
+        Goes back through the merges that made the two pieces, the latest
+        first, and looks for one over the border between them that would have
+        come earlier.  Of merges with one rank, the left one comes first.
+        """
+        rank, limit = self._rank, float("inf")
+        while True:
+            if rank.get(before + piece, limit) < limit:
+                return False
+            made_before, made_piece = rank.get(before, -1), rank.get(piece, -1)
+            if made_before > made_piece:
+                limit, before = made_before, self._halves[before][1]
+            elif made_piece >= 0:
+                limit, piece = made_piece + 0.5, self._halves[piece][0]
+            else:
+                return True
 
     def _walk(self, words: list[str]) -> None:
         """Find the pieces of ``words``, sorted and distinct, and remember them."""
         starts: list[int] = [0]  # for each prefix length, where its last piece starts
-        last = ""
+        made, ids, last = self._halves, self.ids, ""
+        longest = max(map(len, ids))
+        agreed = self._agreed
+        if len(agreed) > REMEMBERED_PAIRS:
+            agreed.clear()
         for word in words:
             shared = 0
             for a, b in zip(word, last):
@@ -126,36 +155,66 @@ class PieceModel:
                 shared += 1
             del starts[shared + 1 :]
             for end in range(len(starts), len(word) + 1):
-                for start in range(max(0, end - self._longest), end):
+                for start in range(end - 1, max(-1, end - longest - 1), -1):
                     piece = word[start:end]
-                    if (piece in self.ranks or end - start == 1) and self._agree(word[starts[start] : start], piece):
-                        starts.append(start)
-                        break
-            last, end, ids = word, len(word), []
+                    if piece not in made and end - start > 1:
+                        continue
+                    if start:
+                        pair = word[starts[start] : start], piece
+                        fits = agreed.get(pair)
+                        if fits is None:
+                            fits = agreed[pair] = self._agree(*pair)
+                        if not fits:
+                            continue
+                    starts.append(start)
+                    break
+            last, end, found = word, len(word), []
             while end:
                 piece = word[starts[end] : end]
-                rank = self.ranks.get(piece)
-                ids.append((rank[1],) if rank else [self._bytes[b] for b in piece.encode("utf-8", "replace")])
+                found.append((ids[piece],) if piece in ids else [self._bytes[b] for b in piece.encode("utf-8", "replace")])
                 end = starts[end]
-            self._words[word] = tuple(chain.from_iterable(reversed(ids)))
+            self._words[word] = tuple(chain.from_iterable(reversed(found)))
 
-    def _split(self, text: str | None) -> list[str]:
+    def _parts(self, text: str | None) -> Iterator[list[str]]:
+        """The marked words of a text, in lists of bounded size for very long texts."""
         if not text:
-            return []
-        start = SPACE if self._spec.normalizer_spec.add_dummy_prefix else ""
-        return re.findall(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", start + text.replace(" ", SPACE))
+            return
+        text = (SPACE if self._spec.normalizer_spec.add_dummy_prefix else "") + text.replace(" ", SPACE)
+        at = 0
+        while at < len(text):
+            end = at + PIECE
+            while SPACE in text[end : end + 1] and end < len(text):  # to the end of a run of spaces
+                end += 1
+            end = text.find(SPACE, end) if end < len(text) else len(text)
+            end = len(text) if end < 0 else end
+            yield _MARKED.findall(text, at, end)
+            at = end
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each whole text; none for a null or empty one."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        flat, ends = array("i"), [0]
-        split = [self._split(text) for text in texts]
-        self._walk(sorted(set(chain.from_iterable(split)) - self._words.keys()))
-        for words in split:
-            flat.extend(chain.from_iterable(map(self._words.__getitem__, words)))
-            ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)) if flat else pa.array([], pa.int32()))
+        flat, ends, words, waiting = array("i"), [0], [], 0
+
+        def flush() -> None:
+            if len(self._words) > REMEMBERED_WORDS:
+                self._words.clear()
+            self._walk(sorted(set(chain.from_iterable(filter(None, words))) - self._words.keys()))
+            for some in words:
+                if some is None:
+                    ends.append(len(flat))
+                else:
+                    flat.extend(chain.from_iterable(map(self._words.__getitem__, some)))
+            words.clear()
+
+        for text in texts:
+            for some in self._parts(text):
+                words.append(some)
+                waiting += len(some)
+                if waiting > WORDS_AT_ONCE:
+                    flush()
+                    waiting = 0
+            words.append(None)
+        flush()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))
 
     def decode(self, ids: list[int] | None) -> str:
         """The text that ``ids`` stand for."""
