@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ GRAMS = (0.08, 0.5, 0.8, 0.95, 1.0)
 COMPARED_AT_ONCE = 200
 # Windows handled at once; bounds memory for very long texts.
 PIECE = 1 << 17
+# Rows that a task makes before it hands them on; one text can make very many.
+ROWS_AT_ONCE = 20_000
 
 _PLACE_BITS = np.uint64(20)
 _BASE = 0x9E3779B97F4A7C15
@@ -120,23 +123,24 @@ def occurrences(members: list[tuple[int, bytes]], window: int = WINDOW) -> list[
     return found
 
 
+def _with_keys(batch: pa.RecordBatch, rows: tuple[int, ...], names: list[str], columns: Iterator[pa.Array]) -> pa.RecordBatch:
+    """New columns beside the keys of the batch's ``rows`` that they come from."""
+    return pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), *columns], ["key", *names])
+
+
 def _spans(texts: DataFrame, window: int, grams: tuple[float, ...]) -> DataFrame:
     """Repeated parts ``(key, start, end)`` of ``texts``, which has columns ``key`` and ``text`` (binary)."""
     key_type = texts.schema["key"].dataType.simpleString()
     gram = max(1, round(grams[0] * window))
 
+    names = ["start", "windows", "place", "anchor", "content"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for i, text in enumerate(batch.column("text")):
-                some = list(stretches(text.as_py() or b"", window, gram))
-                rows += [i] * len(some)
-                found += some
-            columns = list(zip(*found)) or [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in columns)],
-                ["key", "start", "windows", "place", "anchor", "content"],
-            )
+            each = ((i, s) for i, text in enumerate(batch.column("text")) for s in stretches(text.as_py() or b"", window, gram))
+            while some := list(islice(each, ROWS_AT_ONCE)):
+                rows, found = zip(*some)
+                yield _with_keys(batch, rows, names, map(pa.array, zip(*found)))
 
     runs = saved(texts.mapInArrow(
         cut, f"key {key_type}, start long, windows long, place long, anchor long, content long"
@@ -157,19 +161,14 @@ def _spans(texts: DataFrame, window: int, grams: tuple[float, ...]) -> DataFrame
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
-            for i, (text, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("places").to_pylist())):
-                rows += [i] * len(places)
-                found += [
-                    (p["start"], p["place"], p["anchor"], p["kinds"], text[p["start"] : p["start"] + p["windows"] + window - 1])
-                    for p in places
-                ]
-            columns = list(zip(*found)) or [[]] * 5
-            kinds = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)],
-                ["key", "start", "place", "anchor", "kinds", "text"],
+            each = (
+                (i, (p["start"], p["place"], p["anchor"], p["kinds"], text[p["start"] : p["start"] + p["windows"] + window - 1]))
+                for i, (text, places) in enumerate(zip(map(pa.Scalar.as_py, batch.column("text")), map(pa.Scalar.as_py, batch.column("places"))))
+                for p in places
             )
+            while some := list(islice(each, ROWS_AT_ONCE)):
+                rows, found = zip(*some)
+                yield _with_keys(batch, rows, ["start", "place", "anchor", "kinds", "text"], map(pa.array, zip(*found)))
 
     taken = texts.join(wanted, "key").mapInArrow(
         take, f"key {key_type}, start long, place long, anchor long, kinds long, text binary"
