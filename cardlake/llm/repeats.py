@@ -163,8 +163,9 @@ def _spans(texts: DataFrame, window: int, grams: tuple[float, ...]) -> DataFrame
         for batch in batches:
             each = (
                 (i, (p["start"], p["place"], p["anchor"], p["kinds"], text[p["start"] : p["start"] + p["windows"] + window - 1]))
-                for i, (text, places) in enumerate(zip(map(pa.Scalar.as_py, batch.column("text")), map(pa.Scalar.as_py, batch.column("places"))))
-                for p in places
+                for i in range(len(batch))
+                for text in (batch.column("text")[i].as_py(),)
+                for p in batch.column("places")[i].as_py()
             )
             while some := list(islice(each, ROWS_AT_ONCE)):
                 rows, found = zip(*some)
