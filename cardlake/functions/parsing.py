@@ -72,23 +72,39 @@ def whole_long_from_text(c: Column | str) -> Column:
     return F.coalesce(_guard(raw).try_cast("bigint"), whole)
 
 
+ISO_TIME = r"^\s*\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?\s*(Z|[+-]\d\d:?\d\d)?\s*$"
+
+
 def timestamp_from_iso(c: Column | str) -> Column:
     """ISO date-time text to a timestamp without time zone.
 
-    Space or ``T`` separators and fractions are accepted; a trailing offset
-    or ``Z`` is dropped, keeping the wall-clock time.  Anything else is null.
+    Date and time to the second must both be there, with a space or ``T``
+    between them.  Fractions are accepted; a trailing offset or ``Z`` is
+    dropped, keeping the wall-clock time.  Anything else is null.
     """
-    return _col(c).try_cast("timestamp_ntz")
+    return F.when(_col(c).rlike(ISO_TIME), _col(c).try_cast("timestamp_ntz"))
 
 
 def timestamp_from_pattern(c: Column | str, pattern: str) -> Column:
     """Text written in a datetime ``pattern`` (e.g. ``MM/dd/yyyy HH:mm``).
 
-    The stripped text must match the whole pattern, else null.  The parse
-    goes through the session time zone and back, which is exact except for
-    wall-clock times inside a daylight-saving gap; sessions in UTC have none.
+    The stripped text must match the whole pattern, else null.  It is read as
+    a time in UTC and counted from the epoch, so the wall-clock time is kept
+    in every session time zone.
     """
-    return F.try_to_timestamp(strip(c), F.lit(pattern)).cast("timestamp_ntz")
+    utc = F.try_to_timestamp(F.concat(strip(c), F.lit(" +00:00")), F.lit(f"{pattern} xxx"))
+    since = F.make_dt_interval(secs=(F.unix_micros(utc).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
+def start_of_hour(time: Column | str) -> Column:
+    """The full hour of a timestamp without time zone."""
+    return F.to_date(_col(time)).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(_col(time)))
+
+
+def month_of(time: Column | str) -> Column:
+    """Month of a timestamp without time zone as ``YYYY-MM``."""
+    return F.substring(_col(time).cast("string"), 1, 7)
 
 
 def payment_type(amount: Column | str = "amount") -> Column:

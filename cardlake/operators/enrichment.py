@@ -2,10 +2,9 @@
 
 Both lookups are left joins that keep every transaction.  Neither lookup
 is deduplicated: a key listed twice repeats the transaction, and a
-lookup row with a null key matches nothing.  The merchant code list is a
-small dimension and is broadcast once its row count has been checked;
-the fraud label list grows with the transactions and is joined by a
-shuffle on ``id``, where adaptive execution splits skewed ids.
+lookup row with a null key matches nothing.  Spark chooses each join by the
+lookup's size in bytes: it broadcasts the short merchant code list and
+shuffles the label list on ``id``, where adaptive execution splits skewed ids.
 """
 
 from __future__ import annotations
@@ -17,39 +16,22 @@ from cardlake.functions.text import strip
 
 ATTRIBUTES = ("Category", "Business_Type", "Fraud_Status")
 
-# Largest lookup, in rows, that is broadcast to every task.  Merchant code
-# lists hold hundreds of rows; anything beyond this is joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def fits_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``lookup`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap
-    even when it is handed a large table.
-    """
-    return lookup.limit(max_rows + 1).count() <= max_rows
-
-
-def _left_join(left: DataFrame, right: DataFrame, key: str, broadcast: bool) -> DataFrame:
+def _left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left equi-join on ``key`` keeping the left column order, then the right's columns."""
     other = f"__lookup_{key}"
     right = right.withColumnRenamed(key, other)
-    if broadcast:
-        right = F.broadcast(right)
     joined = left.join(right, left[key] == right[other], "left")
     return joined.select(*[left[f"`{c}`"] for c in left.columns], *[right[f"`{c}`"] for c in right.columns if c != other])
 
 
-def join_merchants(clean: DataFrame, merchants: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_merchants(clean: DataFrame, merchants: DataFrame) -> DataFrame:
     """Attach raw ``Category`` and ``Business_Type`` by merchant code."""
-    lookup = merchants.select("mcc", "Category", "Business_Type")
-    return _left_join(clean, lookup, "mcc", fits_broadcast(lookup, max_broadcast_rows))
+    return _left_join(clean, merchants.select("mcc", "Category", "Business_Type"), "mcc")
 
 
 def join_fraud_labels(transactions: DataFrame, labels: DataFrame) -> DataFrame:
     """Attach the raw ``Fraud_Status`` by transaction id."""
-    return _left_join(transactions, labels.select("id", "Fraud_Status"), "id", broadcast=False)
+    return _left_join(transactions, labels.select("id", "Fraud_Status"), "id")
 
 
 def fill_unknown(df: DataFrame, cols: tuple[str, ...] = ATTRIBUTES, default: str = "Unknown") -> DataFrame:

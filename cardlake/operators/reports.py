@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.parsing import payment_type
+from cardlake.functions.parsing import month_of, payment_type
 
 FRAUD, LEGITIMATE, UNKNOWN = "Yes", "No", "Unknown"
 STATUS_ORDER = (FRAUD, LEGITIMATE, UNKNOWN)
@@ -375,7 +375,7 @@ def monthly_fraud_summary(enriched: DataFrame) -> DataFrame:
     """Per month (``YYYY-MM``): volume, signed total, fraud count, rate and amount."""
     return (
         _dated(enriched)
-        .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
+        .groupBy(month_of("date").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("transactions"),
             F.sum("amount").cast("decimal(38,6)").alias("total_amount"),
@@ -412,7 +412,7 @@ def top_business_types_by_fraud_amount_by_month(enriched: DataFrame, n: int = 5)
     """
     totals = (
         _dated(enriched).where(_status_is(FRAUD))
-        .groupBy(F.date_format("date", "yyyy-MM").alias("month"), "Business_Type")
+        .groupBy(month_of("date").alias("month"), "Business_Type")
         .agg(_abs_sum().cast("double").alias("total_fraud_amount"))
     )
     w = Window.partitionBy("month").orderBy(F.col("total_fraud_amount").desc(), F.col("Business_Type").asc())

@@ -2,7 +2,7 @@
 
 Batches of raw records or label rows arrive one after another.  Each job
 keeps what it needs in a :class:`~cardlake.plans.store.BucketStore` and
-touches only the hash buckets (of ``id``) that a batch falls in:
+touches only the slices (ranges of ``id``) that a batch falls in:
 
 * :func:`upsert_clean` merges a batch into the stored clean table with the
   keep-latest rule, so the table always equals cleaning everything seen
@@ -21,16 +21,17 @@ again after it committed is skipped.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.parsing import start_of_hour
 from cardlake.operators import reports as R
 from cardlake.operators.cleaning import clean_transactions, keep_latest
 from cardlake.operators.enrichment import enrich_transactions, fill_unknown, join_fraud_labels
 from cardlake.plans.batch_job import REPORT_NAMES
-from cardlake.plans.store import BUCKET, DEFAULT_BUCKETS, BucketStore, Snapshot, affected_buckets, bucket_of, cluster_buckets
+from cardlake.plans.store import BUCKET, DEFAULT_BUCKETS, BucketStore, Snapshot, cluster_buckets
 from cardlake.sources.sinks import read_committed, replace_table
 
 CLEAN = "clean"
@@ -42,7 +43,7 @@ COUNTERS = "counters"
 
 
 def _with_bucket(df: DataFrame, store: BucketStore) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of("id", store.buckets))
+    return df.withColumn(BUCKET, store.bucket_of())
 
 
 def _read_or_empty(spark: SparkSession, store: BucketStore, snap: Snapshot, name: str, like: DataFrame,
@@ -87,13 +88,14 @@ def prepare_clean_merge(spark: SparkSession, store: BucketStore, snap: Snapshot,
     """
     winners = clean_transactions(loaded_batch, pattern).persist()
     try:
-        affected = affected_buckets(winners, store.buckets)
+        store.fix_layout(winners)
+        affected = store.affected(winners)
         before = _read_or_empty(spark, store, snap, CLEAN, winners, affected)
         merged = _merge_latest(_with_bucket(before, store).unionByName(_with_bucket(winners, store)))
         written = store.write_buckets(merged, CLEAN)
     finally:
         winners.unpersist()
-    after = store.read(spark, Snapshot(tables={CLEAN: {"schema": before.schema.json(), "buckets": {
+    after = store.read(spark, Snapshot(width=store.width, tables={CLEAN: {"schema": before.schema.json(), "buckets": {
         str(k): v for k, v in written.items()}}}), CLEAN)
     return CleanChange(before.schema, affected, written, before, after)
 
@@ -107,17 +109,17 @@ def upsert_clean(spark: SparkSession, store: BucketStore, loaded_batch: DataFram
     changes nothing.
     """
     snap = store.latest(spark)
-    if batch_id in snap.batch_ids:
+    if store.has_batch(spark, batch_id):
         return snap
     change = prepare_clean_merge(spark, store, snap, loaded_batch, pattern)
     return store.commit(spark, snap, batch_id, buckets=change.buckets())
 
 
-def upsert_batches(spark: SparkSession, root: str, batches: Iterable[DataFrame], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert each batch in turn and return the stored clean table after the last."""
+def upsert_batches(spark: SparkSession, root: str, batches: Mapping[str, DataFrame], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Upsert each batch, named by its id, in turn and return the stored clean table after the last."""
     store = BucketStore(root, buckets)
-    for i, batch in enumerate(batches):
-        upsert_clean(spark, store, batch, f"batch-{i}")
+    for batch_id, batch in batches.items():
+        upsert_clean(spark, store, batch, batch_id)
     return store.read(spark, store.latest(spark), CLEAN)
 
 
@@ -128,13 +130,13 @@ def start_enriched(spark: SparkSession, store: BucketStore, unlabelled: DataFram
     snap = store.latest(spark)
     if snap.has_table(ENRICHED):
         return snap
+    store.fix_layout(unlabelled)
     base = unlabelled.drop("Fraud_Status")
     base_written = store.write_buckets(cluster_buckets(_with_bucket(base, store), "id", "mcc", "amount"), BASE)
     enriched_written = store.write_buckets(cluster_buckets(_with_bucket(unlabelled, store), "id", "mcc", "amount"), ENRICHED)
-    every = set(range(store.buckets))
     return store.commit(spark, snap, "start", buckets={
-        BASE: (base.schema, every, base_written),
-        ENRICHED: (unlabelled.schema, every, enriched_written),
+        BASE: (base.schema, set(base_written), base_written),
+        ENRICHED: (unlabelled.schema, set(enriched_written), enriched_written),
     })
 
 
@@ -145,16 +147,16 @@ def apply_labels(spark: SparkSession, store: BucketStore, label_batch: DataFrame
     for unknown ids change nothing, and unlabelled rows stay ``Unknown``.
     """
     snap = store.latest(spark)
-    if batch_id in snap.batch_ids:
+    if store.has_batch(spark, batch_id):
         return snap
     labels = label_batch.select("id", "Fraud_Status").where(F.col("id").isNotNull()).persist()
     try:
-        affected = affected_buckets(labels, store.buckets)
+        affected = store.affected(labels)
         old_labels = _read_or_empty(spark, store, snap, LABELS, labels, affected)
         label_written = store.write_buckets(cluster_buckets(_with_bucket(old_labels.unionByName(labels), store), "id", "Fraud_Status"), LABELS)
     finally:
         labels.unpersist()
-    staged = Snapshot(snap.version, snap.batch_ids, dict(snap.tables))
+    staged = Snapshot(snap.version, snap.width, dict(snap.tables))
     staged.tables[LABELS] = {"schema": old_labels.schema.json(), "buckets": {str(k): v for k, v in label_written.items()}}
     all_labels = store.read(spark, staged, LABELS, affected)
     base = store.read(spark, snap, BASE, affected)
@@ -167,13 +169,13 @@ def apply_labels(spark: SparkSession, store: BucketStore, label_batch: DataFrame
     })
 
 
-def apply_label_batches(spark: SparkSession, root: str, unlabelled: DataFrame, label_batches: Iterable[DataFrame],
+def apply_label_batches(spark: SparkSession, root: str, unlabelled: DataFrame, label_batches: Mapping[str, DataFrame],
                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Start from ``unlabelled``, apply each label batch, return the enriched table."""
     store = BucketStore(root, buckets)
     start_enriched(spark, store, unlabelled)
-    for i, batch in enumerate(label_batches):
-        apply_labels(spark, store, batch, f"labels-{i}")
+    for batch_id, batch in label_batches.items():
+        apply_labels(spark, store, batch, batch_id)
     return store.read(spark, store.latest(spark), ENRICHED)
 
 
@@ -186,7 +188,7 @@ def _zero():
 def state_delta(enriched_rows: DataFrame, sign: int) -> DataFrame:
     """Enriched rows reduced to the aggregate state's grain, counted with ``sign``."""
     return enriched_rows.groupBy(
-        F.date_trunc("hour", F.col("date")).cast("timestamp_ntz").alias("hour_start"),
+        start_of_hour("date").alias("hour_start"),
         "Business_Type",
         "Fraud_Status",
         (F.col("amount") < 0).alias("is_debit"),
@@ -288,11 +290,12 @@ def refresh_batch(spark: SparkSession, store: BucketStore, loaded_batch: DataFra
     added, minus those of the clean rows it superseded.
     """
     snap = store.latest(spark)
-    if batch_id in snap.batch_ids:
+    if store.has_batch(spark, batch_id):
         return snap
     raw_rows = loaded_batch.count()
     change = prepare_clean_merge(spark, store, snap, loaded_batch, pattern)
     added, removed = change.after.exceptAll(change.before), change.before.exceptAll(change.after)
+    labels = labels.where(store.bucket_of().isin(list(change.affected)))
     delta = state_delta(enrich_transactions(added, merchants, labels), 1).unionByName(
         state_delta(enrich_transactions(removed, merchants, labels), -1))
     state = store.read(spark, snap, STATE) if snap.has_table(STATE) else spark.createDataFrame([], _STATE_SCHEMA)
@@ -329,12 +332,12 @@ def publish_reports(spark: SparkSession, store: BucketStore, out_folder: str) ->
     return out
 
 
-def refresh_reports(spark: SparkSession, root: str, out_folder: str, batches: Iterable[DataFrame],
+def refresh_reports(spark: SparkSession, root: str, out_folder: str, batches: Mapping[str, DataFrame],
                     merchants: DataFrame, labels: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply each transaction batch and republish the seven reports after each one."""
     store = BucketStore(root, buckets)
     result = None
-    for i, batch in enumerate(batches):
-        refresh_batch(spark, store, batch, merchants, labels, f"batch-{i}")
+    for batch_id, batch in batches.items():
+        refresh_batch(spark, store, batch, merchants, labels, batch_id)
         result = publish_reports(spark, store, out_folder)
     return result

@@ -37,6 +37,10 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cardlake-{purpose}-{uuid.uuid4().hex}"
 
 
+def _options(fmt: str) -> dict[str, str]:
+    return {"header": "true", "escape": '"'} if fmt == "csv" else {}
+
+
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new committed version of the table at ``path``.
 
@@ -46,7 +50,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     """
     spark = df.sparkSession
     run_id = f"{datetime.now(timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.format(fmt).mode("errorifexists")
+    writer = df.write.format(fmt).options(**_options(fmt)).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(f"{path}/runs/{run_id}")
@@ -69,7 +73,7 @@ def latest_run(spark: SparkSession, path: str) -> tuple[str, str]:
 def read_committed(spark: SparkSession, path: str) -> DataFrame:
     """Read the newest committed version of a table written by :func:`replace_table`."""
     run_id, fmt = latest_run(spark, path)
-    return spark.read.format(fmt).load(f"{path}/runs/{run_id}")
+    return spark.read.format(fmt).options(**_options(fmt)).load(f"{path}/runs/{run_id}")
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:

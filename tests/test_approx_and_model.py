@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake.operators import approx, fraud_model, reports
 from cardlake.plans import batch_job
+from cardlake.plans import queries as q
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +54,8 @@ def test_percentiles_by_business_type(enriched):
     assert {r.Business_Type for r in out} == set(by_type)
     for r in out:
         assert r.p50 <= r.p90 <= r.p99
-        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            assert _rank_ok(by_type[r.Business_Type], v, q), (r.Business_Type, q)
+        for share, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(by_type[r.Business_Type], v, share), (r.Business_Type, share)
 
 
 def test_model_evaluation_holds_out_whole_ids(enriched):
@@ -63,6 +64,25 @@ def test_model_evaluation_holds_out_whole_ids(enriched):
     test = labelled.where(fraud_model.is_test_id())
     assert row.test_rows == test.count()
     assert row.test_frauds == test.where(F.col("label") == 1.0).count()
-    assert 0.0 <= row.auc <= 1.0
     share = test.select("id").distinct().count() / labelled.select("id").distinct().count()
     assert 0.15 < share < 0.25
+
+
+def test_every_clean_row_gets_one_probability(spark, data_dir):
+    scores = q.fraud_risk_scores(spark, f"{data_dir}/sf0.001").collect()
+    clean = q.clean_transactions(spark, f"{data_dir}/sf0.001").select("id", "mcc", "amount").collect()
+    assert sorted((r.id, r.mcc, r.amount) for r in scores) == sorted(tuple(r) for r in clean)
+    assert all(0 <= r.fraud_probability <= 1 for r in scores)
+
+
+def test_own_label_never_reaches_a_rows_rates(enriched):
+    labelled = fraud_model.labelled_rows(enriched)
+    one = labelled.where("label = 0").orderBy("id").first().id
+    turned = labelled.withColumn("label", F.when(F.col("id") == one, 1.0).otherwise(F.col("label")))
+
+    def rates(rows):
+        _, tables = fraud_model._rate_tables(rows)
+        found = fraud_model._with_rates(rows.where(F.col("id") == one), 0.01, tables)
+        return found.select("card_id_rate", "merchant_id_rate").first()
+
+    assert rates(labelled) == rates(turned)

@@ -43,6 +43,10 @@ def whole(spark, folder):
     return batch_job.stages_from(spark, folder)
 
 
+def _named(batches):
+    return {f"day-{i}": b for i, b in enumerate(batches)}
+
+
 def _root():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
@@ -50,7 +54,7 @@ def _root():
 def test_upsert_equals_cleaning_everything(spark, folder, whole):
     batches = [load_transactions(b) for b in _pieces(spark, f"{folder}/card_transactions.parquet", 3)]
     root = _root()
-    result = incremental.upsert_batches(spark, root, batches, BUCKETS)
+    result = incremental.upsert_batches(spark, root, _named(batches), BUCKETS)
     _same(whole.clean, result)
     store = BucketStore(root, BUCKETS)
     before = store.latest(spark)
@@ -77,14 +81,14 @@ def test_late_labels_equal_enriching_everything(spark, folder, whole):
     unlabelled = enrich_transactions(whole.clean, inputs.merchant_codes, empty)
     assert unlabelled.where(F.col("Fraud_Status") != "Unknown").count() == 0
     batches = [load_fraud_labels(b) for b in _pieces(spark, f"{folder}/fraud_labels.parquet", 3)]
-    result = incremental.apply_label_batches(spark, _root(), unlabelled, batches, BUCKETS)
+    result = incremental.apply_label_batches(spark, _root(), unlabelled, _named(batches), BUCKETS)
     _same(whole.enriched, result)
 
 
 def test_refreshed_reports_equal_full_reports(spark, folder, whole):
     batches = [load_transactions(b) for b in _pieces(spark, f"{folder}/card_transactions.parquet", 3)]
     root, out = _root(), _root()
-    counts = incremental.refresh_reports(spark, root, out, batches, whole.inputs.merchant_codes,
+    counts = incremental.refresh_reports(spark, root, out, _named(batches), whole.inputs.merchant_codes,
                                          whole.inputs.fraud_labels, BUCKETS)
     full = batch_job.build_reports(whole)
     for name in batch_job.REPORT_NAMES:
@@ -127,7 +131,43 @@ def test_rejections_split_the_feed(spark, whole):
     _same(filtered, rejected.where(F.col("reason") != "duplicate"))
 
 
-def test_reads_without_spreading_give_same_clean_rows(spark, folder, whole):
-    raw = spark.read.parquet(f"{folder}/card_transactions.parquet")
-    _same(whole.clean, clean_transactions(load_transactions(raw)))
-    assert read_inputs(spark, folder).transactions.count() == raw.count()
+def _records(spark, *ids, amount="$5.00"):
+    """Made-up raw records, one per id."""
+    rows = [(str(i), "2024-03-01 09:15:00", amount, "5411", None) for i in ids]
+    return load_transactions(spark.createDataFrame(rows, "id string, date string, amount string, mcc string, errors string"))
+
+
+def test_second_call_adds_and_old_batches_are_remembered(spark):
+    root = _root()
+    incremental.upsert_batches(spark, root, {"monday": _records(spark, 1, 2)}, 4)
+    result = incremental.upsert_batches(spark, root, {"tuesday": _records(spark, 3)}, 9)
+    assert sorted(r.id for r in result.collect()) == [1, 2, 3]
+    log = spark.createDataFrame([(-i, f"old-{i}", "{}") for i in range(2000)], "version bigint, batch_id string, snapshot string")
+    log.write.mode("append").parquet(f"{root}/commits")
+    again = incremental.upsert_batches(spark, root, {"old-1999": _records(spark, 7), "monday": _records(spark, 8)})
+    assert sorted(r.id for r in again.collect()) == [1, 2, 3]
+
+
+def test_reopened_store_keeps_its_layout_and_far_slices(spark):
+    root = _root()
+    incremental.upsert_batches(spark, root, {"first": _records(spark, *range(1000, 1100))}, 10)
+    store = BucketStore(root, 3)
+    before = store.latest(spark).tables[incremental.CLEAN]["buckets"]
+    result = incremental.upsert_batches(spark, root, {"second": _records(spark, 1005, 1200)}, 3)
+    after = store.latest(spark).tables[incremental.CLEAN]["buckets"]
+    assert result.count() == 101
+    assert sum(before[k] == after[k] for k in before) == len(before) - 1
+
+
+def test_two_writers_are_noticed(spark):
+    store = BucketStore(_root(), 4)
+    base = store.latest(spark)
+    incremental.upsert_clean(spark, store, _records(spark, 1), "one")
+    with pytest.raises(RuntimeError, match="another writer"):
+        store.commit(spark, base, "two")
+
+
+def test_csv_tables_keep_their_header(spark):
+    path = _root() + "/t"
+    replace_table(spark.sql("select 1 as id, 'a \"b\", c' as name"), path, "csv")
+    assert [r.asDict() for r in read_committed(spark, path).collect()] == [{"id": "1", "name": 'a "b", c'}]

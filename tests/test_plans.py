@@ -60,14 +60,8 @@ def test_card_velocity_windows_share_one_exchange_by_card_and_day(spark, folder)
     assert "__day" in velocity_exchanges[0]
 
 
-def test_only_small_inputs_are_spread(spark):
-    from cardlake.sources.tables import SPREAD_BELOW_SPLITS, spread_input
-
-    target = min(spark.sparkContext.defaultParallelism, SPREAD_BELOW_SPLITS)
-    one_split = spark.range(1000).coalesce(1)
-    assert spread_input(one_split).rdd.getNumPartitions() == target
-    many = spark.range(1000).repartition(target)
-    assert spread_input(many) is many
+def test_inputs_are_not_moved_before_parsing(spark, folder):
+    assert "Exchange" not in plan_text(q.parse_date(spark, folder))
 
 
 def test_reports_scan_five_columns_and_aggregate_instead_of_sorting(spark, folder):
@@ -91,12 +85,12 @@ def test_narrowed_dedup_equals_full_dedup_projection(spark, data_dir, dataset):
 def test_a_bucket_holding_one_busy_id_is_cut_across_tasks(spark):
     from pyspark.sql import functions as F
 
-    from cardlake.plans.store import BUCKET, bucket_of, cluster_buckets
+    from cardlake.plans.store import BUCKET, BucketStore, cluster_buckets
 
     # One id with many distinct (mcc, amount) pairs: every row falls in one bucket.
     rows = spark.range(4000).select(
         F.lit(7).cast("long").alias("id"), (F.col("id") % 97).alias("mcc"), F.col("id").cast("decimal(24,6)").alias("amount")
-    ).withColumn(BUCKET, bucket_of("id", 16))
+    ).withColumn(BUCKET, BucketStore("unused").bucket_of())
     assert rows.select(BUCKET).distinct().count() == 1
     # Adaptive execution merges partitions this small into one; look at the ranges themselves.
     key = "spark.sql.adaptive.coalescePartitions.enabled"

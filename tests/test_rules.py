@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 
 from cardlake.operators import cleaning, reports
@@ -223,3 +224,20 @@ def test_card_velocity_crosses_midnight_and_keeps_undated(spark):
         5: (1, Decimal("2"), 1, Decimal("2")),
         6: (None, None, None, None),
     }
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_times_keep_their_wall_clock(spark, zone):
+    from cardlake.functions.parsing import month_of, start_of_hour, timestamp_from_iso, timestamp_from_pattern
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        texts = ["2024-03-10 02:15:00", "2024-03-10T02:15:00+08:00", "2024", "2024-03", "2024-03-01", "2024-03-01 09:15:00 Europe/Paris"]
+        read = spark.createDataFrame([(t,) for t in texts], "t string").select(timestamp_from_iso("t").cast("string").alias("d"))
+        assert [r.d for r in read.collect()] == ["2024-03-10 02:15:00"] * 2 + [None] * 4
+        one = spark.createDataFrame([("03/10/2024 02:15",)], "t string").select(timestamp_from_pattern("t", "MM/dd/yyyy HH:mm").alias("d"))
+        got = one.select(F.col("d").cast("string"), start_of_hour("d").cast("string"), month_of("d")).first()
+        assert tuple(got) == ("2024-03-10 02:15:00", "2024-03-10 02:00:00", "2024-03")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
