@@ -101,7 +101,8 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     """The two words before a string, and the words on either side of it."""
     before = [w.lower() for w in _WORD.findall(text[max(0, start - 60) : start])[-2:]]
     after = [w.lower() for w in _WORD.findall(text[end : end + 30])[:1]]
-    return [" ".join(before) + " _"] * (len(before) == 2) + [f"{before[-1]} _ {after[0]}"] * bool(before and after)
+    found = [" ".join(before) + " _"] if len(before) == 2 else []
+    return [*found, f"{before[-1]} _ {after[0]}"] if before and after else found
 
 
 _MENTION = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])

@@ -53,7 +53,7 @@ def test_long_runs_take_no_time():
 def test_patterns_learned_from_seeds_find_other_forms(spark):
     # Names, addresses and numbers are made up for the test.
     seen = [(i, f"Some text. Please write to: user{i}@mail.example today.") for i in range(20)]
-    new = [(50, "Words here. Please write to: jo90210 at home today."), (51, "Nothing follows 1234567 here."), (52, None)]
+    new = [(50, "Words here. Please write to: jo90210 at home today."), (51, "Nothing follows 1234567 here."), (52, None), (53, "It ends with 1234567"), (54, "7654321 starts it"), (55, "55512345")]
     got = {r.doc_id: r for r in personal.find_personal_data(spark.createDataFrame(seen + new, "doc_id long, text string")).collect()}
     at = new[0][1].index("jo90210")
     assert [tuple(s) for s in got[50].spans] == [(at, 0, at + 7)] and got[50].seeds == []
