@@ -25,13 +25,13 @@ def _left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def join_merchants(clean: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Attach raw ``Category`` and ``Business_Type`` by merchant code."""
-    return _left_join(clean, merchants.select("mcc", "Category", "Business_Type"), "mcc")
+    """Attach raw ``Category``, ``Business_Type`` and any further merchant columns by merchant code."""
+    return _left_join(clean, merchants, "mcc")
 
 
 def join_fraud_labels(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach the raw ``Fraud_Status`` by transaction id."""
-    return _left_join(transactions, labels.select("id", "Fraud_Status"), "id")
+    """Attach the raw ``Fraud_Status`` and any further label columns by transaction id."""
+    return _left_join(transactions, labels, "id")
 
 
 def fill_unknown(df: DataFrame, cols: tuple[str, ...] = ATTRIBUTES, default: str = "Unknown") -> DataFrame:
@@ -41,7 +41,9 @@ def fill_unknown(df: DataFrame, cols: tuple[str, ...] = ATTRIBUTES, default: str
 
 
 def enrich_transactions(clean: DataFrame, merchants: DataFrame, labels: DataFrame) -> DataFrame:
-    """Both joins, then ``Unknown`` for missing attributes."""
-    return clean.transform(lambda d: join_merchants(d, merchants)).transform(
+    """Both joins, then ``Unknown`` for missing attributes.  Further lookup columns come last."""
+    joined = clean.transform(lambda d: join_merchants(d, merchants)).transform(
         lambda d: join_fraud_labels(d, labels)
     ).transform(fill_unknown)
+    own = [*clean.columns, *ATTRIBUTES]
+    return joined.select(*[f"`{c}`" for c in own], *[f"`{c}`" for c in joined.columns if c not in own])

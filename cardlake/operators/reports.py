@@ -25,6 +25,8 @@ STATUS_ORDER = (FRAUD, LEGITIMATE, UNKNOWN)
 # Display label of each standard fraud status.
 STATUS_LABELS = {"Yes": "Fraud", "No": "Legitimate", "Unknown": "Unknown"}
 PAYMENT_TYPES = ("Debit", "Credit")
+# Lower bounds, in dollars, of the bands of a card's absolute amount within one hour.
+HOUR_AMOUNT_BANDS = (0, 10, 50, 100, 200, 500, 1000)
 
 
 def _status_is(value: str) -> Column:
@@ -302,6 +304,19 @@ def fraud_rate_by_card_velocity(enriched_velocity: DataFrame) -> DataFrame:
     return _fraud_rate_by(enriched_velocity, "txn_count_1h").orderBy(F.col("txn_count_1h").asc_nulls_first())
 
 
+def fraud_rate_by_card_amount_velocity(enriched_velocity: DataFrame, bands: tuple[int, ...] = HOUR_AMOUNT_BANDS) -> DataFrame:
+    """Per band of the card's amount within one hour: rows, ``Yes`` rows and fraud percentage.
+
+    Input rows are enriched transactions carrying ``amount_1h`` (see
+    ``cardlake.operators.velocity``).  ``bands`` are ascending lower bounds;
+    each band ends before the next one starts.  Undated rows form a null
+    group, listed first.
+    """
+    lower = F.array_max(F.filter(F.array(*map(F.lit, bands)), lambda b: b <= F.col("amount_1h")))
+    banded = enriched_velocity.withColumn("hour_amount_from", lower)
+    return _fraud_rate_by(banded, "hour_amount_from").orderBy(F.col("hour_amount_from").asc_nulls_first())
+
+
 def repeat_fraud_cards(enriched: DataFrame) -> DataFrame:
     """Cards with more than one ``Yes`` row: count, first and last fraud date, absolute fraudulent amount.
 

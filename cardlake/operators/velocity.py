@@ -9,11 +9,12 @@ kept, with null figures.
 
 A card can hold a large share of all rows, so the windows are not
 partitioned by card alone.  They are partitioned by card and calendar day,
-and each row is also copied, as context only, into the next day of its
+and each dated row is also copied, as context only, into the next day of its
 card.  The longest frame is one day, so every row a frame needs is either
 in the row's own day or the previous one.  Each task then holds at most
 two days of one card, and no card's whole history lands in one task.
-The copies double the rows shuffled.
+Undated rows need no frame and are spread over days that no dated row has.
+The copies double the rows shuffled; the clean table itself is read once.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 FRAMES = (("1h", "INTERVAL 1 HOUR"), ("24h", "INTERVAL 1 DAY"))
 
 _DAY = "__day"
-_OWN = "__own"
+_COPY = "__copy"
+# Undated rows of a card are spread over so many days, all before the first century.
+UNDATED_DAYS = 1000
 
 
 def _frame(agg: str, lookback: str) -> F.Column:
@@ -39,21 +42,16 @@ def _frame(agg: str, lookback: str) -> F.Column:
 def card_velocity(clean: DataFrame) -> DataFrame:
     """Every clean transaction with its card's counts and absolute amounts over the last hour and day."""
     keep = ["id", "mcc", "amount", "card_id", "date"]
-    base = clean.select(*keep)
-    dated = base.where(F.col("date").isNotNull())
-    own = dated.withColumns({_DAY: F.to_date("date"), _OWN: F.lit(True)})
-    context = dated.withColumns({_DAY: F.date_add(F.to_date("date"), 1), _OWN: F.lit(False)})
+    dated = F.col("date").isNotNull()
+    spread = F.date_sub(F.lit("0001-01-01").cast("date"), F.pmod(F.xxhash64("id"), F.lit(UNDATED_DAYS)).cast("int") + 1)
+    days = F.when(dated, F.array(F.to_date("date"), F.date_add(F.to_date("date"), 1))).otherwise(F.array(spread))
     figures = {}
     for suffix, lookback in FRAMES:
-        figures[f"txn_count_{suffix}"] = _frame("count(*)", lookback)
-        figures[f"amount_{suffix}"] = _frame("sum(abs(amount))", lookback)
-    windowed = (
-        own.unionByName(context)
+        figures[f"txn_count_{suffix}"] = F.when(dated, _frame("count(*)", lookback))
+        figures[f"amount_{suffix}"] = F.when(dated, _frame("sum(abs(amount))", lookback))
+    return (
+        clean.select(*keep, F.posexplode(days).alias(_COPY, _DAY))
         .withColumns(figures)
-        .where(F.col(_OWN))
-        .drop(_DAY, _OWN)
+        .where(F.col(_COPY) == 0)
+        .drop(_COPY, _DAY)
     )
-    undated = base.where(F.col("date").isNull()).select(
-        *keep, *[F.lit(None).cast(windowed.schema[name].dataType).alias(name) for name in figures]
-    )
-    return windowed.unionByName(undated)

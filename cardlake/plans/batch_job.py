@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from cardlake.operators import audit, reports
 from cardlake.operators.cleaning import clean_key_dates, clean_transactions
 from cardlake.operators.enrichment import enrich_transactions
-from cardlake.sources.sinks import read_committed, replace_table, write_tables
+from cardlake.sources.sinks import read_committed, replace_table, saved, write_tables
 from cardlake.sources.tables import (
+    InputPaths,
     Inputs,
     check_no_clashes,
-    input_path,
     load_fraud_labels,
     load_merchant_codes,
     load_transactions,
     read_inputs,
-    read_table,
+    read_raw,
 )
 
 # The published tables, in the order the job reports them.
@@ -92,41 +92,44 @@ def report_stages_from(spark: SparkSession, folder: str, fmt: str = "parquet",
     return report_stages(read_inputs(spark, folder, fmt), date_pattern)
 
 
-def validated_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> Inputs:
+def validated_inputs(spark: SparkSession, paths: InputPaths, fmt: str = "parquet", **options: str) -> Inputs:
     """Read the raw inputs, check required and clashing columns, then load them."""
-    raw_t = read_table(spark, input_path(folder, "transactions", fmt), fmt)
-    raw_m = read_table(spark, input_path(folder, "merchant_codes", fmt), fmt)
-    raw_l = read_table(spark, input_path(folder, "fraud_labels", fmt), fmt)
-    inputs = Inputs(load_transactions(raw_t), load_merchant_codes(raw_m), load_fraud_labels(raw_l))
-    check_no_clashes(raw_t, raw_m, raw_l)
+    raw = read_raw(spark, paths, fmt, **options)
+    inputs = Inputs(
+        load_transactions(raw["transactions"]), load_merchant_codes(raw["merchant_codes"]), load_fraud_labels(raw["fraud_labels"])
+    )
+    check_no_clashes(*raw.values())
     return inputs
 
 
-def run_enrichment(spark: SparkSession, folder: str, output: str, fmt: str = "parquet",
-                   date_pattern: str | None = None) -> DataFrame:
+def run_enrichment(spark: SparkSession, paths: InputPaths, output: str, fmt: str = "parquet",
+                   date_pattern: str | None = None, output_fmt: str = "parquet", **options: str) -> DataFrame:
     """Validate, clean, enrich and write the enriched table to ``output``.
 
-    The write is a new committed version of the table, so a rerun replaces
-    the earlier output and a stopped run leaves nothing visible.  Returns
-    the table as read back.
+    The inputs may lie anywhere; ``options`` are those of Spark's reader for
+    ``fmt``, such as ``multiLine`` for CSV with line breaks inside quotes.
+    Further columns of the two lookups are kept.  The write is a new committed
+    version of the table, so a rerun replaces the earlier output and a stopped
+    run leaves nothing visible.  Returns the table as read back.
     """
-    inputs = validated_inputs(spark, folder, fmt)
+    inputs = validated_inputs(spark, paths, fmt, **options)
     enriched = stages(inputs, date_pattern).enriched
-    replace_table(enriched, output)
-    return read_committed(spark, output)
+    replace_table(enriched, output, output_fmt)
+    return read_committed(spark, output, enriched.schema)
 
 
 def build_reports(run: Stages) -> dict[str, DataFrame]:
     """The two summaries and five reports, all from the same enriched rows.
 
-    The enriched table is checkpointed to the shared folder first, cutting
-    its lineage: the seven reports read it back instead of re-running the
-    deduplication and the joins seven times, and a lost executor costs a
-    re-read, not a recomputation.
+    The clean and the enriched rows are each written to the shared folder once:
+    the reports read the columns they need from there instead of repeating the
+    deduplication and the joins, and a lost executor costs a re-read, not a
+    recomputation.
     """
-    enriched = run.enriched.checkpoint()
+    clean = saved(run.clean, "clean")
+    enriched = saved(enrich_transactions(clean, run.inputs.merchant_codes, run.inputs.fraud_labels), "enriched")
     return {
-        "cleaning_summary": audit.cleaning_summary(run.inputs.transactions, run.clean),
+        "cleaning_summary": audit.cleaning_summary(run.inputs.transactions, clean),
         "merging_summary": reports.merging_summary(enriched),
         "avg_amount_by_date": reports.avg_amount_by_date(enriched),
         "fraud_rate_by_hour": reports.fraud_rate_by_hour(enriched),

@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from cardlake.operators import approx, audit, cleaning, enrichment, fraud_model, reports, velocity
+from cardlake.operators import approx, audit, cleaning, enrichment, exposure, fraud_model, reports, velocity
 from cardlake.plans import batch_job
+from cardlake.sources import tables
 from cardlake.sources.sinks import new_work_folder
-from cardlake.sources.tables import read_inputs
 
 # Month/day/year transaction times, for feeds not written in ISO form.
 US_DATE_PATTERN = "MM/dd/yyyy HH:mm"
@@ -34,17 +33,17 @@ def _report_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The raw feed by column name with null tokens turned into nulls."""
-    return read_inputs(spark, folder).transactions
+    return tables.load_transactions(tables.read_table(spark, tables.input_path(folder, "transactions")))
 
 
 def load_merchant_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The merchant code list with ``mcc`` coerced to an exact integer."""
-    return read_inputs(spark, folder).merchant_codes
+    return tables.load_merchant_codes(tables.read_table(spark, tables.input_path(folder, "merchant_codes")))
 
 
 def load_fraud_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud label list with ``id`` coerced to an exact integer."""
-    return read_inputs(spark, folder).fraud_labels
+    return tables.load_fraud_labels(tables.read_table(spark, tables.input_path(folder, "fraud_labels")))
 
 
 # --- Cleaning steps --------------------------------------------------------
@@ -102,7 +101,7 @@ def keep_latest_dated(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The whole cleaning chain."""
-    return batch_job.stages_from(spark, folder).clean
+    return cleaning.clean_transactions(load_transactions(spark, folder))
 
 
 def classify_payment(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +130,7 @@ def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, clean, enrich and write the enriched table; read it back."""
-    return batch_job.run_enrichment(spark, folder, new_work_folder(spark, "enriched"))
+    return batch_job.run_enrichment(spark, tables.paths_in(folder), new_work_folder(spark, "enriched"))
 
 
 # --- Summaries and reports -------------------------------------------------
@@ -199,8 +198,8 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven published tables and count each one read back."""
-    tables = batch_job.build_reports(batch_job.report_stages_from(spark, folder))
-    return batch_job.write_reports(tables, new_work_folder(spark, "reports"))
+    published = batch_job.build_reports(batch_job.report_stages_from(spark, folder))
+    return batch_job.write_reports(published, new_work_folder(spark, "reports"))
 
 
 def fraud_rate_by_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,15 +229,27 @@ def repeat_fraud_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean transaction with its card's activity over the hour and the day up to it."""
-    return velocity.card_velocity(batch_job.stages_from(spark, folder).clean)
+    return velocity.card_velocity(clean_transactions(spark, folder))
+
+
+def _enriched_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment.enrich_transactions(
+        card_velocity(spark, folder), load_merchant_codes(spark, folder), load_fraud_labels(spark, folder))
 
 
 def fraud_rate_by_card_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage by the card's number of transactions in the hour up to each one."""
-    run = batch_job.stages_from(spark, folder)
-    rows = enrichment.enrich_transactions(
-        velocity.card_velocity(run.clean), run.inputs.merchant_codes, run.inputs.fraud_labels)
-    return reports.fraud_rate_by_card_velocity(rows)
+    return reports.fraud_rate_by_card_velocity(_enriched_velocity(spark, folder))
+
+
+def fraud_rate_by_card_amount_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud percentage by band of the card's absolute amount in the hour up to each transaction."""
+    return reports.fraud_rate_by_card_amount_velocity(_enriched_velocity(spark, folder))
+
+
+def merchants_before_first_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants at which cards were used in the 30 days before their first fraud."""
+    return exposure.merchants_before_first_fraud(clean_transactions(spark, folder), load_fraud_labels(spark, folder))
 
 
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +334,17 @@ def rejections_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return audit.rejections_by_date(rejected_transactions(spark, folder))
 
 
+def failed_payments_by_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Per error message: failed records and payments, payments that recovered, and the amount lost."""
+    return audit.failed_payments_by_error(load_transactions(spark, folder))
+
+
+def profile_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, unreadable and distinct values in every column of the three raw inputs."""
+    raw = tables.read_raw(spark, tables.paths_in(folder))
+    return audit.profile_inputs({tables.TABLE_NAMES[name]: table for name, table in raw.items()})
+
+
 def cleaning_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records surviving each cleaning stage and the joins."""
     run = batch_job.report_stages_from(spark, folder)
@@ -363,8 +385,6 @@ def approx_amount_percentiles_by_business_type(spark: SparkSession, folder: str)
     return approx.approx_amount_percentiles_by_business_type(_report_rows(spark, folder))
 
 
-
-
 # --- Fraud model -----------------------------------------------------------
 
 def fraud_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -282,6 +282,49 @@ SELECT v.txn_count_1h, count(*) AS total_transactions,
 FROM enriched e JOIN velocity v ON e.id = v.id AND e.mcc = v.mcc AND e.amount = v.amount
 GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
+# Fraud percentage per band of the card's absolute amount within one hour.
+FRAUD_RATE_BY_CARD_AMOUNT_VELOCITY_SQL = _W + """, velocity AS (
+  SELECT id, mcc, amount,
+    CASE WHEN date IS NOT NULL THEN sum(abs(amount)) OVER (
+      PARTITION BY card_id, date IS NULL ORDER BY date
+      RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW) END AS spent
+  FROM clean
+)
+SELECT CAST(CASE WHEN spent >= 1000 THEN 1000 WHEN spent >= 500 THEN 500 WHEN spent >= 200 THEN 200
+                 WHEN spent >= 100 THEN 100 WHEN spent >= 50 THEN 50 WHEN spent >= 10 THEN 10
+                 WHEN spent >= 0 THEN 0 END AS INTEGER) AS hour_amount_from,
+       count(*) AS total_transactions,
+       count(*) FILTER (WHERE e.Fraud_Status = 'Yes') AS fraud_transactions,
+       count(*) FILTER (WHERE e.Fraud_Status = 'Yes') / count(*) * 100 AS fraud_rate
+FROM enriched e JOIN velocity v ON e.id = v.id AND e.mcc = v.mcc AND e.amount = v.amount
+GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+# Merchants at which cards were used in the 30 days before their first fraud.
+MERCHANTS_BEFORE_FIRST_FRAUD_SQL = _W + """, first AS (
+  SELECT card_id, min(date) AS fraud FROM enriched WHERE Fraud_Status = 'Yes' AND date IS NOT NULL GROUP BY card_id
+), counted AS (
+  SELECT merchant_id, count(DISTINCT c.card_id) AS cards,
+         count(DISTINCT c.card_id) FILTER (WHERE date < fraud AND date >= fraud - INTERVAL 30 DAY) AS exposed_cards
+  FROM clean c LEFT JOIN first f ON c.card_id = f.card_id WHERE date IS NOT NULL GROUP BY merchant_id
+)
+SELECT *, exposed_cards / cards * 100 AS exposed_share FROM counted ORDER BY exposed_cards DESC, merchant_id"""
+
+# Failed records per message, and what became of their payments.
+FAILED_PAYMENTS_BY_ERROR_SQL = _W + f""", failed AS (
+  SELECT row_number() OVER () AS row, {_key('id')} AS id, abs({_amount('amount')}) AS amount, errors
+  FROM loaded WHERE coalesce({_strip('errors')}, '') <> ''
+), named AS (
+  SELECT DISTINCT row, id, amount, {_strip('part')} AS error
+  FROM (SELECT row, id, amount, unnest(string_split(errors, ',')) AS part FROM failed)
+), payments AS (
+  SELECT error, id, count(*) AS records, coalesce(max(amount), 0) AS amount, id IN (SELECT id FROM clean) AS recovered
+  FROM named WHERE error <> '' GROUP BY error, id
+)
+SELECT error, CAST(sum(records) AS BIGINT) AS failed_records, count(id) AS failed_payments,
+       count(*) FILTER (WHERE recovered) AS recovered_payments,
+       CAST(coalesce(sum(amount) FILTER (WHERE id IS NOT NULL AND NOT recovered), 0) AS DECIMAL(38,6)) AS lost_amount
+FROM payments GROUP BY error ORDER BY failed_records DESC, error"""
+
 FRAUD_AMOUNT_BY_DATE_SQL = _W + """
 SELECT CAST(date AS DATE) AS date, count(*) AS fraud_transactions,
        CAST(sum(abs(amount)) AS DOUBLE) AS total_fraud_amount
@@ -454,3 +497,25 @@ PUBLISHED_REPORT_ROWS_SQL = _W + ", " + _STATUS_COUNTS + ", " + _CROSSTAB + "\n"
 
 # Records failing the error, completeness or zero-amount filter, with the reason.
 FILTER_REJECTIONS_SQL = _W + ", " + _REJECTED + " SELECT * FROM rejected WHERE reason <> 'duplicate'"
+
+
+def _profile(source: str, column: str) -> str:
+    parsers = {"id": _key, "mcc": _key, "amount": _amount, "date": _date}
+    text = f"CAST({column} AS VARCHAR)"
+    missing = f"({column} IS NULL OR {text} IN ({_TOKENS}) OR {_strip(text)} = '')"
+    unreadable = f"count(*) FILTER (WHERE NOT {missing} AND ({parsers[column](column)}) IS NULL)" if column in parsers else "0"
+    return f"""SELECT '{source}' AS source, '{column}' AS column_name, count(*) AS total_rows,
+  count(*) FILTER (WHERE {missing}) AS missing, CAST({unreadable} AS BIGINT) AS unreadable,
+  count(DISTINCT {column}) FILTER (WHERE NOT {missing}) AS distinct_values FROM {source}"""
+
+
+# Missing, unreadable and distinct values of every input column.
+INPUT_PROFILE_SQL = " UNION ALL ".join(
+    _profile(source, column)
+    for source, columns in {
+        "card_transactions": _ALL,
+        "merchant_codes": ("mcc", "Category", "Business_Type"),
+        "fraud_labels": ("id", "Fraud_Status"),
+    }.items()
+    for column in columns
+)

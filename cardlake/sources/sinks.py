@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,8 +38,30 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cardlake-{purpose}-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh shared folder and return it read back.
+
+    The copy cuts the lineage, survives the loss of any executor, can be
+    pruned by column and fixes values that depend on how rows were partitioned.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+# CSV with a header in which line breaks, quotes, outer white space and microseconds survive.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+
 def _options(fmt: str) -> dict[str, str]:
-    return {"header": "true", "escape": '"'} if fmt == "csv" else {}
+    return CSV_OPTIONS if fmt == "csv" else {}
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> str:
@@ -70,10 +93,15 @@ def latest_run(spark: SparkSession, path: str) -> tuple[str, str]:
     return row["run_id"], row["format"]
 
 
-def read_committed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest committed version of a table written by :func:`replace_table`."""
+def read_committed(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the newest committed version of a table written by :func:`replace_table`.
+
+    CSV files do not tell their column types, so name them by ``schema``;
+    without it their columns are text.
+    """
     run_id, fmt = latest_run(spark, path)
-    return spark.read.format(fmt).options(**_options(fmt)).load(f"{path}/runs/{run_id}")
+    reader = spark.read.format(fmt).options(**_options(fmt))
+    return (reader.schema(schema) if schema else reader).load(f"{path}/runs/{run_id}")
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:

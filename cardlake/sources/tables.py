@@ -20,6 +20,9 @@ TRANSACTION_COLUMNS = ("id", "date", "amount", "mcc", "errors")
 MERCHANT_COLUMNS = ("mcc", "Category", "Business_Type")
 LABEL_COLUMNS = ("id", "Fraud_Status")
 
+# Numbers of holders, cards and merchants; files that keep only text hold them as digits.
+NUMBER_COLUMNS = ("client_id", "card_id", "merchant_id")
+
 # File stem of each input inside an input folder.
 TABLE_NAMES = {
     "transactions": "card_transactions",
@@ -28,6 +31,14 @@ TABLE_NAMES = {
 }
 
 
+class InputPaths(NamedTuple):
+    """Where each input is stored."""
+
+    transactions: str
+    merchant_codes: str
+    fraud_labels: str
+
+
 class Inputs(NamedTuple):
     """The three loaded inputs."""
 
@@ -84,23 +95,32 @@ def check_no_clashes(transactions: DataFrame, merchants: DataFrame, labels: Data
 
 
 def load_transactions(raw: DataFrame) -> DataFrame:
-    """Validate the transaction feed and turn null tokens into nulls."""
+    """Validate the transaction feed and turn null tokens into nulls.
+
+    Holder, card and merchant numbers that arrive as text become integers.
+    """
     require_columns(raw, TRANSACTION_COLUMNS, "transactions")
-    return null_tokens_to_null(raw)
+    as_text = [name for name, kind in raw.dtypes if name in NUMBER_COLUMNS and kind == "string"]
+    return null_tokens_to_null(raw).withColumns({c: whole_long_from_text(c) for c in as_text})
+
+
+def _keyed(raw: DataFrame, known: tuple[str, ...]) -> DataFrame:
+    """A lookup with its first ``known`` column as an exact integer, then the other known and all further ones."""
+    key, *others = known
+    further = [f"`{c}`" for c in raw.columns if c not in known]
+    return null_tokens_to_null(raw).select(whole_long_from_text(key).alias(key), *others, *further)
 
 
 def load_merchant_codes(raw: DataFrame) -> DataFrame:
-    """Validate the merchant code list and coerce ``mcc`` to an exact integer."""
+    """Validate the merchant code list and coerce ``mcc`` to an exact integer.  Further columns stay."""
     require_columns(raw, MERCHANT_COLUMNS, "merchant_codes")
-    df = null_tokens_to_null(raw)
-    return df.select(whole_long_from_text("mcc").alias("mcc"), "Category", "Business_Type")
+    return _keyed(raw, MERCHANT_COLUMNS)
 
 
 def load_fraud_labels(raw: DataFrame) -> DataFrame:
-    """Validate the fraud label list and coerce ``id`` to an exact integer."""
+    """Validate the fraud label list and coerce ``id`` to an exact integer.  Further columns stay."""
     require_columns(raw, LABEL_COLUMNS, "fraud_labels")
-    df = null_tokens_to_null(raw)
-    return df.select(whole_long_from_text("id").alias("id"), "Fraud_Status")
+    return _keyed(raw, LABEL_COLUMNS)
 
 
 def input_path(folder: str, table: str, fmt: str = "parquet") -> str:
@@ -108,10 +128,19 @@ def input_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{TABLE_NAMES[table]}.{fmt}"
 
 
+def paths_in(folder: str, fmt: str = "parquet") -> InputPaths:
+    """Paths of the three inputs stored side by side in ``folder``."""
+    return InputPaths(*(input_path(folder, table, fmt) for table in InputPaths._fields))
+
+
+def read_raw(spark: SparkSession, paths: InputPaths, fmt: str = "parquet", **options: str) -> dict[str, DataFrame]:
+    """The three inputs as they are stored, by name."""
+    return {name: read_table(spark, path, fmt, **options) for name, path in paths._asdict().items()}
+
+
 def read_inputs(spark: SparkSession, folder: str, fmt: str = "parquet", **options: str) -> Inputs:
     """Read and load the three inputs stored in ``folder``."""
+    raw = read_raw(spark, paths_in(folder, fmt), fmt, **options)
     return Inputs(
-        load_transactions(read_table(spark, input_path(folder, "transactions", fmt), fmt, **options)),
-        load_merchant_codes(read_table(spark, input_path(folder, "merchant_codes", fmt), fmt, **options)),
-        load_fraud_labels(read_table(spark, input_path(folder, "fraud_labels", fmt), fmt, **options)),
+        load_transactions(raw["transactions"]), load_merchant_codes(raw["merchant_codes"]), load_fraud_labels(raw["fraud_labels"])
     )

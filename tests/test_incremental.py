@@ -14,7 +14,7 @@ from cardlake.operators.enrichment import enrich_transactions
 from cardlake.plans import batch_job, incremental
 from cardlake.plans.store import BucketStore
 from cardlake.sources.sinks import read_committed, replace_table
-from cardlake.sources.tables import load_fraud_labels, load_transactions, read_inputs
+from cardlake.sources.tables import load_fraud_labels, load_transactions, paths_in, read_inputs
 
 BUCKETS = 4
 
@@ -98,11 +98,11 @@ def test_refreshed_reports_equal_full_reports(spark, folder, whole):
 
 def test_run_enrichment_is_idempotent_and_atomic(spark, folder, whole):
     out = _root() + "/enriched"
-    first = batch_job.run_enrichment(spark, folder, out)
+    first = batch_job.run_enrichment(spark, paths_in(folder), out)
     _same(whole.enriched, first)
     # Files of a run that stopped before committing are never read.
     whole.enriched.limit(5).write.parquet(f"{out}/runs/stopped-run")
-    second = batch_job.run_enrichment(spark, folder, out)
+    second = batch_job.run_enrichment(spark, paths_in(folder), out)
     _same(whole.enriched, second)
     _same(whole.enriched, read_committed(spark, out))
 
