@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.saved import saved
+from cardlake.sources.sinks import saved
 
 # Characters of keys, tokens and encoded bytes.
 VALUE = r"[A-Za-z0-9+/_=-]{16,}"
@@ -85,7 +85,7 @@ def described(found: DataFrame, words: list[str]) -> DataFrame:
         "path_of_tests": F.col("path").rlike(r"(?i)(test|example|sample|fixture|mock|docs?/)").cast("double"),
         "named": F.col("before").rlike(NAMES).cast("double"),
         "assigned": F.col("before").rlike(r"[=:]\s*[\"']?\s*$").cast("double"),
-        "stand_in": F.concat_ws(" ", "value", "before", "after").rlike(STAND_INS).cast("double"),
+        "stand_in": F.col("value").rlike(STAND_INS).cast("double"),
         "word_before": near("before", -1),
         "word_earlier": near("before", -2),
         "word_after": near("after", 1),

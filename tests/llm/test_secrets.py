@@ -51,3 +51,12 @@ def test_odd_documents(odd_docs, no_docs):
 def test_no_python_in_the_plan(odd_docs):
     plan = secrets.find_secrets(odd_docs)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_an_example_domain_nearby_does_not_make_a_secret_a_stand_in(spark):
+    # Made-up credential next to a made-up address.
+    docs = spark.createDataFrame(
+        [(1, 'write to ann@mail.example.com token = "9f3a71c05be2d84461aa" now', "src")], "doc_id long, text string, source string"
+    )
+    found = secrets.described(secrets.candidates(docs), [])
+    assert [r["label"] for r in secrets.starter_findings(found).collect()] == [1.0]
