@@ -9,6 +9,7 @@ broadcast join to the merchant codes and a shuffle join to the labels.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cardlake.operators import audit, reports
 from cardlake.operators.cleaning import clean_key_dates, clean_transactions
 from cardlake.operators.enrichment import enrich_transactions
+from cardlake.plans.store import BucketStore
 from cardlake.sources.sinks import read_committed, replace_table, saved, write_tables
 from cardlake.sources.tables import (
     InputPaths,
@@ -29,6 +31,9 @@ from cardlake.sources.tables import (
     read_raw,
 )
 
+# The clean table and its quarantine.
+CLEANED_NAMES = ("clean", "rejected")
+
 # The published tables, in the order the job reports them.
 REPORT_NAMES = (
     "cleaning_summary",
@@ -118,6 +123,22 @@ def run_enrichment(spark: SparkSession, paths: InputPaths, output: str, fmt: str
     return read_committed(spark, output, enriched.schema)
 
 
+def write_cleaned(loaded: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean table and, beside it, the quarantine of all other records.
+
+    Both become visible by one commit, so readers never see one without the
+    other.  Returns the two as read back.
+    """
+    spark, store = loaded.sparkSession, BucketStore(output)
+    before = store.latest(spark)
+    tables = dict(zip(CLEANED_NAMES, audit.separated(loaded)))
+    after = store.commit(spark, before, uuid.uuid4().hex, plain={
+        name: (table.schema, store.write_plain(table, name)) for name, table in tables.items()
+    })
+    clean, rejected = (store.read(spark, after, name) for name in CLEANED_NAMES)
+    return clean, rejected
+
+
 def build_reports(run: Stages) -> dict[str, DataFrame]:
     """The two summaries and five reports, all from the same enriched rows.
 

@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.parsing import start_of_hour
 from cardlake.operators import reports as R
-from cardlake.operators.cleaning import clean_transactions, keep_latest
+from cardlake.operators.cleaning import DEDUP_KEY, clean_transactions, keep_latest
 from cardlake.operators.enrichment import enrich_transactions, fill_unknown, join_fraud_labels
 from cardlake.plans.batch_job import REPORT_NAMES
 from cardlake.plans.store import BUCKET, DEFAULT_BUCKETS, BucketStore, Snapshot, cluster_buckets
-from cardlake.sources.sinks import read_committed, replace_table
+from cardlake.sources.sinks import read_committed, replace_table, saved
 
 CLEAN = "clean"
 BASE = "unlabelled"
@@ -58,9 +58,15 @@ def _read_or_empty(spark: SparkSession, store: BucketStore, snap: Snapshot, name
 class CleanChange:
     """A batch merged into the clean table's touched buckets, written but not yet committed."""
 
-    def __init__(self, schema, affected: set[int], written: dict[int, str], before: DataFrame, after: DataFrame):
-        self.schema, self.affected, self.written = schema, affected, written
-        self.before, self.after = before, after
+    def __init__(self, affected: set[int], written: dict[int, str], before: DataFrame, after: DataFrame, batch: DataFrame):
+        self.schema, self.affected, self.written = before.schema, affected, written
+        self.before, self.after, self.batch = before, after, batch
+
+    def difference(self) -> tuple[DataFrame, DataFrame]:
+        """Clean rows that the batch added and those that it took away; only its own keys are compared."""
+        keys = self.batch.select(*DEDUP_KEY)
+        before, after = (rows.join(keys, list(DEDUP_KEY), "left_semi").select(*rows.columns) for rows in (self.before, self.after))
+        return after.exceptAll(before), before.exceptAll(after)
 
     def buckets(self) -> dict:
         return {CLEAN: (self.schema, self.affected, self.written)}
@@ -86,18 +92,15 @@ def prepare_clean_merge(spark: SparkSession, store: BucketStore, snap: Snapshot,
     ``after`` read the touched buckets' old and new files, so the change a
     batch makes can be computed without recomputing anything.
     """
-    winners = clean_transactions(loaded_batch, pattern).persist()
-    try:
-        store.fix_layout(winners)
-        affected = store.affected(winners)
-        before = _read_or_empty(spark, store, snap, CLEAN, winners, affected)
-        merged = _merge_latest(_with_bucket(before, store).unionByName(_with_bucket(winners, store)))
-        written = store.write_buckets(merged, CLEAN)
-    finally:
-        winners.unpersist()
+    winners = saved(clean_transactions(loaded_batch, pattern), "clean-batch")
+    store.fix_layout(winners)
+    affected = store.affected(winners)
+    before = _read_or_empty(spark, store, snap, CLEAN, winners, affected)
+    merged = _merge_latest(_with_bucket(before, store).unionByName(_with_bucket(winners, store)))
+    written = store.write_buckets(merged, CLEAN)
     after = store.read(spark, Snapshot(width=store.width, tables={CLEAN: {"schema": before.schema.json(), "buckets": {
         str(k): v for k, v in written.items()}}}), CLEAN)
-    return CleanChange(before.schema, affected, written, before, after)
+    return CleanChange(affected, written, before, after, winners)
 
 
 def upsert_clean(spark: SparkSession, store: BucketStore, loaded_batch: DataFrame, batch_id: str,
@@ -294,7 +297,7 @@ def refresh_batch(spark: SparkSession, store: BucketStore, loaded_batch: DataFra
         return snap
     raw_rows = loaded_batch.count()
     change = prepare_clean_merge(spark, store, snap, loaded_batch, pattern)
-    added, removed = change.after.exceptAll(change.before), change.before.exceptAll(change.after)
+    added, removed = change.difference()
     labels = labels.where(store.bucket_of().isin(list(change.affected)))
     delta = state_delta(enrich_transactions(added, merchants, labels), 1).unionByName(
         state_delta(enrich_transactions(removed, merchants, labels), -1))

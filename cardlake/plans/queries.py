@@ -325,13 +325,14 @@ def odd_fraud_statuses(spark: SparkSession, folder: str) -> DataFrame:
 # --- Audits ----------------------------------------------------------------
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record cleaning removes, with its reason."""
-    return audit.rejected_transactions(load_transactions(spark, folder))
+    """Every record cleaning removes, with its reason, from the quarantine written beside the clean table."""
+    output = new_work_folder(spark, "cleaned")
+    return batch_job.write_cleaned(load_transactions(spark, folder), output)[1]
 
 
 def rejections_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per calendar date and reason."""
-    return audit.rejections_by_date(rejected_transactions(spark, folder))
+    return audit.rejections_by_date(audit.rejected_transactions(load_transactions(spark, folder)))
 
 
 def failed_payments_by_error(spark: SparkSession, folder: str) -> DataFrame:
