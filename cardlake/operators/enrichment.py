@@ -16,6 +16,7 @@ from cardlake.functions.text import strip
 
 ATTRIBUTES = ("Category", "Business_Type", "Fraud_Status")
 
+
 def _left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left equi-join on ``key`` keeping the left column order, then the right's columns."""
     other = f"__lookup_{key}"
@@ -40,6 +41,11 @@ def fill_unknown(df: DataFrame, cols: tuple[str, ...] = ATTRIBUTES, default: str
     return df.select(*[fixed[c].alias(c) if c in fixed else F.col(f"`{c}`") for c in df.columns])
 
 
+def with_merchants(clean: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The merchant half of enrichment alone, for jobs that must not see fraud labels."""
+    return fill_unknown(join_merchants(clean, merchants), ("Category", "Business_Type"))
+
+
 def enrich_transactions(clean: DataFrame, merchants: DataFrame, labels: DataFrame) -> DataFrame:
     """Both joins, then ``Unknown`` for missing attributes.  Further lookup columns come last."""
     joined = clean.transform(lambda d: join_merchants(d, merchants)).transform(

@@ -396,6 +396,4 @@ def fraud_model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud probability for every clean transaction."""
     run = batch_job.stages_from(spark, folder)
-    with_merchants = enrichment.fill_unknown(
-        enrichment.join_merchants(run.clean, run.inputs.merchant_codes), ("Category", "Business_Type"))
-    return fraud_model.risk_scores(run.enriched, with_merchants)
+    return fraud_model.risk_scores(run.enriched, enrichment.with_merchants(run.clean, run.inputs.merchant_codes))
