@@ -1,12 +1,12 @@
 """Document fingerprints that add up: a homomorphic hash of a text's paragraphs.
 
-Every paragraph hashes to a wide vector, and a text's fingerprint is the sum
-of its paragraphs' vectors, each lane modulo a power of two.  The order of
-the paragraphs does not matter, and inserting or deleting one adds or
-subtracts its vector, without the rest of the text.  A vector holds plus or
-minus one number in each lane, about the square root of the paragraph's
-length.  Two fingerprints therefore also tell how much the texts share: the
-cosine between them estimates the share of text in common.
+Paragraphs are cut into short parts, every part hashes to a wide vector, and
+a text's fingerprint is the sum of its parts' vectors, each lane modulo a
+power of two.  The order of the paragraphs does not matter, and inserting or
+deleting one adds or subtracts its vector, without the rest of the text.  A
+part's vector holds plus or minus one number in each lane, about the square
+root of its length.  Two fingerprints therefore also tell how much the texts
+share: the cosine between them estimates the share of text in common.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,57 @@ from pyspark.sql import functions as F
 LANES = 256
 # A paragraph ends with its line or its sentence, so that an edit spoils little of a text.
 BREAK = re.compile(r"\n+|(?<=[.!?]) +")
-HASHED_AT_ONCE = 4096
+# Of so many neighbouring places in a paragraph, the one whose next characters have the
+# smallest hash is a cut.  No part is longer than CUT_WITHIN + CUT_BY characters, and an
+# edit moves only the cuts near it.
+CUT_WITHIN, CUT_BY = 64, 8
+PLACES_AT_ONCE = 1 << 20
+HASHED_AT_ONCE = 1024
 FIRST_ID = -(1 << 63)
 
 
+def _cuts(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places inside the paragraphs ``starts`` to ``ends`` that the characters after them make cuts."""
+    reach = CUT_WITHIN + CUT_BY - 1
+    long = ends - starts >= reach
+    found = [np.empty(0, np.int64)]
+    if not long.any():
+        return found[0]
+    # Only windows that lie within one paragraph count.
+    whole = np.zeros(len(text) + 1, np.int8)
+    whole[starts[long]] = 1
+    whole[ends[long] - reach + 1] -= 1
+    whole = np.cumsum(whole, dtype=np.int8).view(bool)
+    for at in range(0, len(text) - reach + 1, PLACES_AT_ONCE):
+        some = text[at : at + PLACES_AT_ONCE + reach - 1].encode("utf-32-le", "replace")
+        best = np.frombuffer(some, np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        for step, factor in ((1, 0xBF58476D1CE4E5B9), (2, 0x94D049BB133111EB), (4, 0xD6E8FEB86659FD93)):
+            best = best[:-step] * np.uint64(factor) + best[step:]
+        # Of equal hashes the last one wins, which also cuts repetitive text evenly.
+        best = (best & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(best), 0, -1, dtype=np.uint64)
+        last = len(best)
+        for step in (1, 2, 4, 8, 16, 32):
+            best = np.minimum(best[:-step], best[step:])
+        places = last - (best[whole[at : at + len(best)]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        found.append(at + places[np.diff(places, prepend=-1) != 0])
+    return np.concatenate(found)
+
+
+def parts(text: str) -> Iterator[str]:
+    """The short parts of all paragraphs, in order."""
+    breaks = np.array([m.span() for m in BREAK.finditer(text)], np.int64).reshape(-1, 2)
+    starts, ends = np.append(0, breaks[:, 1]), np.append(breaks[:, 0], len(text))
+    starts, ends = starts[starts < ends], ends[starts < ends]
+    if len(starts):
+        begins = np.union1d(starts, _cuts(text, starts, ends))
+        stops = np.minimum(np.append(begins[1:], len(text)), ends[np.searchsorted(starts, begins, "right") - 1])
+        yield from map(text.__getitem__, map(slice, begins.tolist(), stops.tolist()))
+
+
 def vector(text: str | None) -> np.ndarray:
     """Fingerprint of a whole text as ``LANES`` numbers modulo 2**16; zeros for an empty one."""
-    parts = [p for p in BREAK.split(text or "") if p]
     total = np.zeros(LANES, np.int64)
-    for at in range(0, len(parts), HASHED_AT_ONCE):
-        some = parts[at : at + HASHED_AT_ONCE]
+    for some in batched(parts(text or ""), HASHED_AT_ONCE):
         weights = np.rint(np.sqrt([len(p) for p in some]) * 2).astype(np.float64)
         digests = b"".join(blake2b(p.encode("utf-8", "replace"), digest_size=LANES // 8).digest() for p in some)
         bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(len(some), -1), axis=1)

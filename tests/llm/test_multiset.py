@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from hashlib import sha256
 
 import numpy as np
@@ -37,3 +38,24 @@ def test_odd_documents(odd_docs, no_docs):
 def test_an_only_row_follows_itself(odd_docs):
     row = multiset.compare_with_edited(odd_docs.where("doc_id = 4")).first()
     assert row.near_next == 1
+
+
+def test_half_of_a_text_without_breaks_is_recognised():
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for gap in (" ", ""):
+        old, new = (gap.join("".join(rng.choices(letters, k=6)) for _ in range(300)) for _ in range(2))
+        half = len(old) // 2
+        edited = multiset.vector(old[:half] + new[half:])
+        assert 0.35 < multiset.likeness(multiset.vector(old), edited) < 0.65
+        assert multiset.likeness(multiset.vector(old), multiset.vector(new)) < 0.25
+
+
+def test_parts_are_short_and_keep_every_character(monkeypatch):
+    texts = [r[1] for r in odd_rows() if r[1]] + ["a" * 5000 + "\n\n" + "ab" * 70 + ". " + "c" * 71]
+    whole = [list(multiset.parts(t)) for t in texts]
+    for text, parts in zip(texts, whole):
+        assert "".join(parts) == multiset.BREAK.sub("", text)
+        assert all(0 < len(p) <= multiset.CUT_WITHIN + multiset.CUT_BY for p in parts)
+    monkeypatch.setattr(multiset, "PLACES_AT_ONCE", 100)
+    assert [list(multiset.parts(t)) for t in texts] == whole
