@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Lanes of 32 bits do not wrap in texts of up to a thousand million characters, however repetitive.
 LANES = 256
 # A paragraph ends with its line or its sentence, so that an edit spoils little of a text.
 BREAK = re.compile(r"\n+|(?<=[.!?]) +")
@@ -72,27 +73,27 @@ def parts(text: str) -> Iterator[str]:
 
 
 def vector(text: str | None) -> np.ndarray:
-    """Fingerprint of a whole text as ``LANES`` numbers modulo 2**16; zeros for an empty one."""
+    """Fingerprint of a whole text as ``LANES`` numbers modulo 2**32; zeros for an empty one."""
     total = np.zeros(LANES, np.int64)
     for some in batched(parts(text or ""), HASHED_AT_ONCE):
         weights = np.rint(np.sqrt([len(p) for p in some]) * 2).astype(np.float64)
         digests = b"".join(blake2b(p.encode("utf-8", "replace"), digest_size=LANES // 8).digest() for p in some)
         bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(len(some), -1), axis=1)
         total += (2 * (weights @ bits) - weights.sum()).astype(np.int64)
-    return total.astype(np.uint16)
+    return total.astype(np.uint32)
 
 
 def combined(added: np.ndarray, removed: np.ndarray | None = None, to: np.ndarray | None = None) -> np.ndarray:
     """Fingerprint ``to`` after inserting and deleting the paragraphs of two others."""
-    base = np.zeros(LANES, np.uint16) if to is None else to
-    return base + added - (np.zeros(LANES, np.uint16) if removed is None else removed)
+    base = np.zeros(LANES, np.uint32) if to is None else to
+    return base + added - (np.zeros(LANES, np.uint32) if removed is None else removed)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of text that two fingerprints have in common, 0 to 1; 1 if they are equal."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = a.view(np.int16).astype(np.float64), b.view(np.int16).astype(np.float64)
+    x, y = a.view(np.int32).astype(np.float64), b.view(np.int32).astype(np.float64)
     norm = float(np.sqrt((x @ x) * (y @ y)))
     return min(max(float(x @ y) / norm, 0.0), 1.0) if norm else 0.0
 

@@ -59,3 +59,10 @@ def test_parts_are_short_and_keep_every_character(monkeypatch):
         assert all(0 < len(p) <= multiset.CUT_WITHIN + multiset.CUT_BY for p in parts)
     monkeypatch.setattr(multiset, "PLACES_AT_ONCE", 100)
     assert [list(multiset.parts(t)) for t in texts] == whole
+
+
+def test_a_line_repeated_very_often_is_recognised():
+    line = "This line of eighty characters stands in one text again and again, without end.\n"
+    text = line * 40_000
+    half = len(text) // 2
+    assert multiset.likeness(multiset.vector(text), multiset.vector(text[:half])) > 0.99
