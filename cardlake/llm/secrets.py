@@ -1,6 +1,7 @@
 """Secrets in texts, with a random forest that removes false positives.
 
-Any long unbroken string may be a password, key or token; most are not.
+Any long unbroken string may be a password, key or token, and so may whatever
+is assigned to a credential's name; most are not.
 Each candidate is described by its length, by how often its kind of
 character changes, by how much of it is dictionary words, by the path it was
 found under and by the words next to it.  A random forest trained on
@@ -29,14 +30,44 @@ TRAINING_FINDINGS = 20_000
 LEAST_PROBABILITY = 0.5
 
 NAMES = r"(?i)(token|secret|passw|pwd|credential|api_?-?key|access_?-?key|private_?-?key|auth|bearer)"
+# A credential's name up to the value assigned to it, and that value: all between quotes,
+# or all up to white space without the punctuation that closes a phrase.
+ASSIGNING = NAMES.replace("(token", "(?:token") + r"""[\w.-]{0,40}+["'`]?\]?[ \t]*+(?:={1,3}+>?|:=|:(?!:))[ \t]*+(?:(?:bearer|basic)[ \t]++)?+["']?+"""
+ASSIGNED = r"""(?<=")(?!").+?(?<!\\)(?=")|(?<=')(?!').+?(?<!\\)(?=')|[^\s"']\S*(?<![.,;:)\]}>"'])"""
 STAND_INS = r"(?i)(example|sample|dummy|placeholder|changeme|your[-_]|xxxx|0000000|1234567)"
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every long unbroken string with the three words before it and the one after it.
+    """Every string that may be a secret, with the three words before it and the one after it.
 
-    Returns ``doc_id, text_hash, path, value, before, after``.
+    These are all long unbroken strings and, whatever their length and signs,
+    all values assigned to a credential's name.  Returns ``doc_id, text_hash,
+    path, value, before, after``.
     """
+    return _long_strings(docs, path).union(_assigned_values(docs, path))
+
+
+def _assigned_values(docs: DataFrame, path: str) -> DataFrame:
+    """Values assigned to a credential's name, but for those that are one long unbroken string."""
+    # The text as a row of steps: what stands before an assignment, the assignment, its value.
+    step = F.lit(rf"([\s\S]*?)(?:({ASSIGNING})({ASSIGNED})|\z)")
+    steps = F.arrays_zip(*(F.regexp_extract_all("text", step, F.lit(i)).alias(c) for i, c in enumerate(("gap", "lead", "value"), 1)))
+
+    def whole(at: Column) -> Column:
+        one = F.get("steps", at)
+        return F.coalesce(F.concat(one["gap"], one["lead"], one["value"]), F.lit(""))
+
+    one = docs.where(F.col("text").rlike(f"{ASSIGNING}(?:{ASSIGNED})")).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.col(path).cast("string").alias("path"), steps.alias("steps")
+    ).select("doc_id", "text_hash", "path", F.explode(F.transform("steps", lambda s, i: F.struct(
+        s["value"].alias("value"),
+        F.substring_index(F.regexp_replace(F.concat(whole(i - 1), s["gap"], s["lead"]), r"\s+", " "), " ", -4).alias("before"),
+        F.regexp_extract(whole(i + 1), r"^\S*\s+(\S+)", 1).alias("after"),
+    ))).alias("one")).select("doc_id", "text_hash", "path", "one.*")
+    return one.where((F.col("value") != "") & ~F.col("value").rlike(f"^{VALUE}$"))
+
+
+def _long_strings(docs: DataFrame, path: str) -> DataFrame:
     words = F.split("text", r"\s+")
     long_words = F.filter(
         F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
@@ -84,7 +115,7 @@ def described(found: DataFrame, words: list[str]) -> DataFrame:
         "path_depth": F.regexp_count("path", F.lit("/")).cast("double"),
         "path_of_tests": F.col("path").rlike(r"(?i)(test|example|sample|fixture|mock|docs?/)").cast("double"),
         "named": F.col("before").rlike(NAMES).cast("double"),
-        "assigned": F.col("before").rlike(r"[=:]\s*[\"']?\s*$").cast("double"),
+        "assigned": F.col("before").rlike(r"[=:]>?\s*[\"']?\s*$").cast("double"),
         "stand_in": F.col("value").rlike(STAND_INS).cast("double"),
         "word_before": near("before", -1),
         "word_earlier": near("before", -2),
@@ -101,12 +132,15 @@ def starter_findings(found: DataFrame) -> DataFrame:
 
     A mixed string assigned to something with a credential's name is a secret
     (1).  A string without digits, of digits only, or that is a stand-in, is
-    none (0).  All others are left for the forest to judge.
+    none (0), unless it is assigned like a secret and mixes letters with signs.
+    All others are left for the forest to judge.
     """
+    assigned = (F.col("named") == 1) & (F.col("assigned") == 1)
     mixed = (F.col("digits") > 0.1) & (F.col("digits") < 1) & (F.col("changes") > 0.15)
-    plain = (F.col("digits") == 0) | (F.col("digits") == 1) | (F.col("stand_in") == 1)
+    wordlike = (F.col("digits") == 0) & ~(assigned & (F.col("changes") > 0.15))
+    plain = wordlike | (F.col("digits") == 1) | (F.col("stand_in") == 1)
     return found.withColumn(
-        "label", F.when(plain, 0.0).when(mixed & (F.col("named") == 1) & (F.col("assigned") == 1), 1.0)
+        "label", F.when(plain, 0.0).when(mixed & assigned, 1.0)
     ).where("label is not null")
 
 
@@ -157,12 +191,18 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str =
 def mask_secrets(docs: DataFrame, findings: DataFrame | None = None, path: str = "source") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]`` and ``n_chars`` to match.
 
-    All rows and columns stay.
+    All rows and columns stay.  Short secrets are replaced where they stand
+    alone, not inside of other words.
     """
     secrets = find_secrets(docs, findings, path).groupBy(F.col("text_hash").alias("__hash")).agg(F.collect_set("value").alias("__secrets"))
     secrets = saved(secrets, "secrets")
     longest_first = F.array_sort("__secrets", lambda a, b: F.length(b) - F.length(a))
-    masked = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+
+    def without(text: Column, secret: Column) -> Column:
+        quoted = F.concat(F.lit(r"(?<![\p{L}\p{N}])\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?![\p{L}\p{N}])"))
+        return F.when(F.length(secret) < 16, F.regexp_replace(text, quoted, F.lit(MASK))).otherwise(F.replace(text, secret, F.lit(MASK)))
+
+    masked = F.aggregate(longest_first, F.col("text"), without)
     joined = docs.join(secrets, F.xxhash64("text") == F.col("__hash"), "left")
     hit = F.col("__secrets").isNotNull()
     columns = {"text": F.when(hit, masked).otherwise(F.col("text"))}

@@ -60,3 +60,32 @@ def test_an_example_domain_nearby_does_not_make_a_secret_a_stand_in(spark):
     )
     found = secrets.described(secrets.candidates(docs), [])
     assert [r["label"] for r in secrets.starter_findings(found).collect()] == [1.0]
+
+
+def test_values_assigned_to_a_credentials_name_are_candidates(spark):
+    # Made-up passwords.
+    cases = {
+        'db password = "hX7#kq!2" here': "hX7#kq!2",
+        "my password: q9$Lm2xT. Then more": "q9$Lm2xT",
+        "{'api_key': 'a b\\'c 12'}": "a b\\'c 12",
+        'set PWD="kJ8#mmQ2!vvR5%ttY9&ww" now': "kJ8#mmQ2!vvR5%ttY9&ww",
+        "Authorization: Bearer x1.y2-z3 sent": "x1.y2-z3",
+        'password = "" and user = "ann"': None,
+        "the secret of std::auth::login": None,
+    }
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(cases)], "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in secrets.candidates(docs).collect()}
+    assert [found[i].value if i in found else None for i in range(len(cases))] == list(cases.values())
+    assert (found[0].before, found[0].after) == ('db password = "', "here")
+
+
+def test_short_passwords_are_masked(spark):
+    # Passwords and keys are made up for the test.
+    rng = random.Random(7)
+    data = rows(rng, 200)
+    for i in range(200, 260):
+        word = "".join(rng.choice("abcdefgh") + rng.choice("23456789") + rng.choice("#!$%") for _ in range(3 + i % 4))
+        data.append((i, f'{prose(rng, 20)} password = "{word}" {prose(rng, 9)} x{word[:2]}', "en", "repo/src1", 0))
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(spark.createDataFrame(data, SCHEMA)).collect()}
+    assert all('password = "[SECRET]"' in masked[i] for i in range(200, 260))
+    assert all(masked[i] == data[i][1] for i in range(200) if i % 5 in (1, 2, 4))
