@@ -33,6 +33,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
+# A further group of digits after a space, hyphen or bracket, and letters that numbers in groups begin with.
+_GROUP = re.compile(r"(?:[ -]|\)[ -]?|[ -]?\()([0-9]+)(?![\w@]|[.,:/][0-9]|-[A-Za-z])")
+_LEAD = re.compile(r"(?<![^\s\"'(:=])(?:[A-Z]{1,4}|\+)$")
+# Two neighbours with so many digits each are two numbers, not groups of one.
+WHOLE_NUMBER = 7
 _WORD = re.compile(r"\w+|[^\w\s]")
 
 
@@ -75,9 +80,24 @@ def by_form(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _grouped(text: str, at: int, limit: int) -> int:
+    """End of the number that starts at ``at`` and may go on in further groups of digits, up to ``limit``."""
+    end = at
+    while end < limit and text[end] in "0123456789":
+        end += 1
+    digits = end - at
+    while (group := _GROUP.match(text, end, limit)) and min(digits, len(group[1])) < WHOLE_NUMBER:
+        digits, end = digits + len(group[1]), group.end()
+    return end
+
+
 def _like_identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Strings between spaces that look like identifiers and touch none of the ``taken`` spans."""
-    mark, done = _MARK.search(text), 0
+    """Strings that look like identifiers and touch none of the ``taken`` spans.
+
+    They stand between spaces, or are numbers written in several groups of
+    digits.  Longer rows of numbers are taken one by one.
+    """
+    mark, done, row_end = _MARK.search(text), 0, 0
     spans = iter(sorted((s, e) for s, _, e in taken))
     span = next(spans, None)
     while mark:
@@ -86,6 +106,22 @@ def _like_identifiers(text: str, taken: list[tuple[int, int, int]]) -> Iterator[
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
+        first = mark.start()
+        while span and span[1] <= first:
+            span = next(spans, None)
+        if first >= row_end and text[first] != "@" and not (span and span[0] <= first):
+            lead = _LEAD.search(text[start:first])
+            begin = first - len(lead[0]) if lead else first
+            if begin == start or not text[begin - 1].isalnum():
+                row_end = _grouped(text, first, span[0] if span else len(text))
+            if begin > start and text[begin - 1] == "(" and ")" in text[begin:row_end]:
+                begin -= 1
+            if row_end > end and row_end - begin <= LONGEST:
+                if sum(map(text[begin:row_end].count, "0123456789")) >= LEAST_DIGITS:
+                    yield begin, row_end
+                done = row_end
+                mark = _MARK.search(text, done)
+                continue
         done = end
         word = text[start:end].strip("\"'()[]{}<>.,;:!?*#$%&|")
         start = text.find(word, start)

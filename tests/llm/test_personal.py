@@ -64,3 +64,31 @@ def test_patterns_learned_from_seeds_find_other_forms(spark):
 def test_odd_documents(odd_docs, no_docs):
     assert personal.find_personal_data(odd_docs).count() == len(odd_rows())
     assert personal.find_personal_data(no_docs).count() == 0
+
+
+def test_numbers_in_groups_are_one_candidate():
+    # Numbers are made up for the test.
+    cases = {
+        "call 555 123 4567 now": ["555 123 4567"],
+        "Tel:(555) 123-4567.": ["(555) 123-4567"],
+        "account 1234 5678 9012, thanks": ["1234 5678 9012"],
+        "to DE44 5001 0517 5407 3249 31 today": ["DE44 5001 0517 5407 3249 31"],
+        "both 12345678 87654321 count": ["12345678", "87654321"],
+        "555 123 4567 4111111111111111": ["555 123 4567", "4111111111111111"],
+        "555 1234 190.137.223.204": ["555 1234"],
+        "jo90210 55 1234": ["jo90210", "55 1234"],
+        "in 12 of 34 cases, 5 6 7": [],
+        " ".join(map(str, range(100, 140))) + " 1234567": ["1234567"],
+        "mail a1@b 555 1234": ["a1@b", "555 1234"],
+    }
+    for text, want in cases.items():
+        found = [text[s:e] for s, e in personal._like_identifiers(text, personal.by_form(text))]
+        assert found == want, text
+
+
+def test_trusted_words_mark_numbers_in_groups(spark):
+    # Numbers are made up for the test.
+    texts = [f"Some text. Please call us: +1 555 010 {1000 + i} today." for i in range(20)] + ["Please call us: 555 123 4567 today."]
+    got = {r.doc_id: r for r in personal.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    at = texts[20].index("555")
+    assert [tuple(s) for s in got[20].spans] == [(at, 3, at + 12)] and got[20].seeds == []
