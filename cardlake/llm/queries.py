@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import mixing, multiset, neighbours, personal, pieces, quality, repeats, secrets, simhash, urls
+from cardlake.llm import forest, mixing, multiset, neighbours, personal, pieces, quality, repeats, secrets, simhash, urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -32,10 +32,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
             F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ","
         )
 
-    counts = [
-        F.size(F.filter("seeds", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-        for i, kind in enumerate(personal.KINDS)
-    ]
+    def number(kind: int) -> Column:
+        return F.size(F.filter("seeds", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(i).alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("seeds"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -94,3 +94,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: what removing all passages of 400 bytes that occur elsewhere leaves of its text."""
     return repeats.remove_repeats(_table(spark, folder, "documents"), window=400).drop("kept")
+
+
+def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of 4-word shingles and its group of documents that share four fifths of them."""
+    found = forest.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
