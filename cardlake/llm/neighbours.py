@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, with a permutation index.
 
-A bounded sample of the vectors serves as pivots.  Every vector is
+Some vectors of each block of the index serve as pivots.  Every vector is
 represented by the order in which it sees the pivots, nearest first.  The
 index keeps one inverted file per pivot, with the place that the pivot has
 in each vector's order.  A query adds up, file by file, how far each place
@@ -15,17 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.llm.blocks import Answer, matrix, search_blocks
+from cardlake.sources.sinks import saved
+
 PIVOTS = 128
-# Vectors of one index block, and queries answered at once against it.
-INDEX_BLOCK = 8192
-QUERY_BLOCK = 2048
 # Of each block, so many vectors are compared by cosine: a fixed number and a share.
 RERANK_LEAST = 500
 RERANK_SHARE = 0.05
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of rows that can take part, each once.
+    """``vec_id`` and ``vector`` of rows that can take part, each once.
 
     Left out are rows without an id and vectors that are null, empty, all
     zeros or hold a null or non-finite number.
@@ -33,16 +33,11 @@ def usable(vectors: DataFrame) -> DataFrame:
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (
         vectors.where(F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0) & ~odd)
-        .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+        .select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
         .dropDuplicates(["vec_id"])
     )
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    rows = column.combine_chunks()
-    return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
-
-
 def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """For each vector (row) and pivot (column), the pivot's place in the vector's order."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
@@ -51,75 +46,49 @@ def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return found
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 pivots: np.ndarray, nearest: int) -> list[tuple[int, int, float]]:
-    """The ``nearest`` rows of one index block for each query, as (query id, id, cosine)."""
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
+def _searcher(block: pa.Table, nearest: int) -> Answer:
+    """Finds the ``nearest`` rows of one index block for each query of a batch."""
+    ids, vectors = block["vec_id"].to_numpy(), matrix(block["vector"])
+    norms = np.sqrt((vectors * vectors).sum(axis=1))
+    pivots = np.unique(np.linspace(0, len(ids) - 1, PIVOTS).astype(int))
+    pivots = vectors[pivots] / norms[pivots, None]
     files = np.ascontiguousarray(places(vectors, pivots).T)
-    norms, found = np.sqrt((vectors * vectors).sum(axis=1)), []
     reranked = RERANK_LEAST + int(RERANK_SHARE * len(ids))
-    for query_id, query, own in zip(query_ids.tolist(), queries, places(queries, pivots)):
-        footrule = np.abs(files - own[:, None]).sum(axis=0, dtype=np.int32)
-        near = np.sort(np.argsort(footrule, kind="stable")[: reranked + 1])
-        near = near[ids[near] != query_id]
-        # Summed row by row, so that equal vectors get equal scores.
-        scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query * query).sum()))
-        best = np.argsort(-scores, kind="stable")[:nearest]
-        found += zip([query_id] * len(best), ids[near[best]].tolist(), scores[best].tolist())
-    return found
+
+    def answer(asked: pa.Table) -> pa.RecordBatch:
+        found, queries = [], matrix(asked["vector"])
+        for query_id, query, own in zip(asked["vec_id"].to_pylist(), queries, places(queries, pivots)):
+            footrule = np.abs(files - own[:, None]).sum(axis=0, dtype=np.int32)
+            near = np.argpartition(footrule, reranked)[: reranked + 1] if reranked < len(ids) else np.arange(len(ids))
+            near = np.sort(near)
+            near = near[ids[near] != query_id]
+            # Summed row by row, so that equal vectors get equal scores.
+            scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.sqrt((query * query).sum()))
+            best = np.argsort(-scores, kind="stable")[:nearest]
+            found += zip([query_id] * len(best), ids[near[best]].tolist(), scores[best].tolist())
+        columns, kinds = zip(*found) if found else [[]] * 3, (pa.int64(), pa.int64(), pa.float64())
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["query_id", "vec_id", "score"])
+
+    return answer
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, nearest: int = 5) -> DataFrame:
     """The ``nearest`` other vectors of every row for which ``is_query`` holds.
 
     Returns ``query_id, rank, vec_id, score``: rank 1 is the largest cosine,
-    ties go to the smaller ``vec_id``.  Queries and index are cut into blocks
-    and each pair of blocks is one group, of bounded size.  Vectors that
-    :func:`usable` leaves out, and vectors of another length than the pivots',
-    take no part; of rows repeating an id, one does.  With fewer other
-    vectors than ``nearest``, all are returned; an empty table gives no rows.
+    ties go to the smaller ``vec_id``.  The index is cut into blocks, each with
+    pivots of its own, and every query is put to every block.  Vectors that
+    :func:`usable` leaves out take no part, and a vector's neighbours are among
+    those of its own length; of rows repeating an id, one counts.  With fewer
+    other vectors than ``nearest``, all are returned; an empty table gives no
+    rows.
     """
-    vectors = usable(vectors)
-    pivots = np.array([r[0] for r in _pivot_rows(vectors)], np.float64)
-    length = pivots.shape[1] if len(pivots) else 0
-    if length:
-        pivots /= np.sqrt((pivots * pivots).sum(axis=1))[:, None]
-    vectors = vectors.where(F.size("embedding") == length)
-    queries = vectors.where(is_query)
-    n_index = max(1, -(-vectors.count() // INDEX_BLOCK))
-    n_query = max(1, -(-queries.count() // QUERY_BLOCK))
-
-    def block(n: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    index = vectors.select("*", block(n_index).alias("part"), every(n_query).alias("query_part"))
-    asked = queries.select("*", every(n_index).alias("part"), block(n_query).alias("query_part"))
-
-    def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
-        found = []
-        if len(rows) and len(wanted):
-            found = search_block(
-                rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), wanted["vec_id"].to_numpy(),
-                _matrix(wanted["embedding"]), pivots, nearest,
-            )
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()), "vec_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
-
-    keys = ["part", "query_part"]
-    found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, "query_id long, vec_id long, score double")
+    vectors = saved(usable(vectors), "usable-vectors")
+    found = search_blocks(
+        vectors, vectors.where(is_query), lambda block: _searcher(block, nearest), "query_id long, vec_id long, score double"
+    )
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= nearest)
         .select("query_id", "rank", "vec_id", "score")
     )
-
-
-def _pivot_rows(vectors: DataFrame) -> list:
-    """At most ``PIVOTS`` distinct vectors of one length, picked by a hash of their ids."""
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding").collect()
-    return [r for r in picked if len(r[0]) == len(picked[0][0])]

@@ -12,9 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import forest, mixing, multiset, neighbours, personal, pieces, quality, repeats, secrets, simhash, urls
+from cardlake.llm import alignment, forest, mixing, multiset, neighbours, personal, pieces, quality, repeats, secrets, simhash, urls
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
@@ -100,3 +101,12 @@ def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of 4-word shingles and its group of documents that share four fifths of them."""
     found = forest.near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=80)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level and a SentencePiece vocabulary match."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokens(
+        _table(spark, folder, "documents"), alignment.ByteTokens.load(os.path.join(tokenizers, BYTE_VOCABULARY)),
+        alignment.MarkedPieces.load(os.path.join(tokenizers, PIECE_MODEL)),
+    )

@@ -5,14 +5,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from cardlake.llm import neighbours
+from cardlake.llm import blocks, neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, query_id long, part int"
 
 
 def test_recall_and_exact_scores(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "INDEX_BLOCK", 1500)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 30)
+    monkeypatch.setattr(blocks, "LARGEST", 1500)
     monkeypatch.setattr(neighbours, "RERANK_LEAST", 300)
     vectors = np.random.default_rng(1).normal(size=(5000, 32)).astype(np.float32)
     docs = spark.createDataFrame([(i, v.tolist(), 0, 0) for i, v in enumerate(vectors)], SCHEMA)
@@ -37,4 +36,7 @@ def test_odd_vectors(spark):
     docs = spark.createDataFrame([(*r, 7, 7) for r in rows], SCHEMA)
     got = neighbours.nearest_neighbours(docs, F.col("vec_id") == 0, 5).orderBy("rank").collect()
     assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 1, 1.0), (0, 2, 1.0), (0, 3, 0.0)]
+    assert [(r.query_id, r.vec_id) for r in neighbours.nearest_neighbours(
+        docs.select("vec_id", F.when(F.col("vec_id") > 1, F.concat("embedding", "embedding")).otherwise(F.col("embedding")).alias("embedding")),
+        F.col("vec_id") == 2, 5).collect()] == [(2, 3)]
     assert neighbours.nearest_neighbours(docs.limit(0), F.col("vec_id") == 0, 5).count() == 0
