@@ -270,6 +270,26 @@ def fraud_rate_by_category(enriched: DataFrame) -> DataFrame:
     )
 
 
+def fraud_cube(enriched: DataFrame) -> DataFrame:
+    """Fraud by merchant state, payment channel and category, with every subtotal, from one pass.
+
+    In a subtotal the columns added up over are null and flagged as such; a
+    null state without its flag is the group of rows that have none.
+    """
+    flags = {"all_states": "merchant_state", "all_channels": "use_chip", "all_categories": "Category"}
+    return (
+        enriched.cube(*flags.values())
+        .agg(
+            *((F.grouping(c) == 1).alias(flag) for flag, c in flags.items()),
+            F.count(F.lit(1)).alias("total_transactions"),
+            _count_where(_status_is(FRAUD)).alias("fraud_transactions"),
+            F.coalesce(_abs_sum(_status_is(FRAUD)), F.lit(0)).cast("double").alias("fraud_amount"),
+        )
+        .select(*flags.values(), *flags, "total_transactions", "fraud_transactions",
+                _rate("fraud_transactions", "total_transactions").alias("fraud_rate"), "fraud_amount")
+    )
+
+
 def fraud_rate_by_payment_channel(enriched: DataFrame) -> DataFrame:
     """Per payment channel (chip, swipe, online): rows, ``Yes`` rows, percentage and fraudulent amount."""
     return (

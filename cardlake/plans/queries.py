@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import approx, audit, cleaning, enrichment, exposure, fraud_model, reports, velocity
+from cardlake.operators import approx, audit, card_sequences, cleaning, enrichment, exposure, fraud_model, fraud_onset, reports, velocity
 from cardlake.plans import batch_job
+from cardlake.plans.erasure import StoredTransactions
 from cardlake.sources import tables
 from cardlake.sources.sinks import new_work_folder
 
 # Month/day/year transaction times, for feeds not written in ISO form.
 US_DATE_PATTERN = "MM/dd/yyyy HH:mm"
+# The card holder, a company, whose deletion request is carried out.
+ERASED_HOLDER = 700_001
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,6 +255,36 @@ def merchants_before_first_fraud(spark: SparkSession, folder: str) -> DataFrame:
     return exposure.merchants_before_first_fraud(clean_transactions(spark, folder), load_fraud_labels(spark, folder))
 
 
+def impossible_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards used in person in two states within an hour."""
+    return card_sequences.impossible_journeys(clean_transactions(spark, folder))
+
+
+def card_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's uses in sessions that an hour of quiet separates."""
+    return card_sequences.card_sessions(clean_transactions(spark, folder), load_fraud_labels(spark, folder))
+
+
+def card_testing_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Large payments that directly follow several tiny ones on the same card."""
+    return card_sequences.card_testing_sequences(clean_transactions(spark, folder))
+
+
+def merchant_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Per merchant, the period in which fraud exceeds its usual share the most."""
+    return fraud_onset.merchant_change_points(_enriched(spark, folder))
+
+
+def time_to_first_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cards still free of fraud by days since their first use."""
+    return fraud_onset.time_to_first_fraud(clean_transactions(spark, folder), load_fraud_labels(spark, folder))
+
+
+def fraud_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud by state, channel and category with every subtotal."""
+    return reports.fraud_cube(_enriched(spark, folder))
+
+
 def fraud_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud percentage and amount per merchant category."""
     return reports.fraud_rate_by_category(_report_rows(spark, folder))
@@ -369,6 +402,16 @@ def lookup_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return audit.lookup_key_fanout(run.clean, run.inputs.merchant_codes, run.inputs.fraud_labels)
 
 
+def erase_card_holder(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored enriched table after a holder was erased and the whole feed delivered once more."""
+    inputs = tables.read_inputs(spark, folder)
+    stored = StoredTransactions(spark, new_work_folder(spark, "stored"))
+    stored.deliver(*inputs)
+    stored.erase(ERASED_HOLDER, inputs.merchant_codes, inputs.fraud_labels)
+    stored.deliver(*inputs)
+    return stored.read("enriched")
+
+
 # --- Approximate reports ---------------------------------------------------
 
 def approx_business_type_counts(spark: SparkSession, folder: str) -> DataFrame:

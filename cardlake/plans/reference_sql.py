@@ -309,6 +309,89 @@ MERCHANTS_BEFORE_FIRST_FRAUD_SQL = _W + """, first AS (
 )
 SELECT *, exposed_cards / cards * 100 AS exposed_share FROM counted ORDER BY exposed_cards DESC, merchant_id"""
 
+# The enriched table as if the erased holder had never sent a record.
+WITHOUT_ERASED_HOLDER_SQL = ENRICHED_TRANSACTIONS_SQL.replace(
+    "FROM card_transactions", "FROM (SELECT * FROM card_transactions WHERE client_id <> 700001)"
+)
+
+_CARD_ORDER = "PARTITION BY card_id ORDER BY date, id, mcc, amount"
+_FRAUD_IDS = "(SELECT id FROM enriched WHERE Fraud_Status = 'Yes')"
+
+# Uses in another state than the card's use before, at most an hour earlier.
+IMPOSSIBLE_JOURNEYS_SQL = _W + f"""
+SELECT * FROM (
+  SELECT id, mcc, amount, card_id, date, merchant_state, lag(id) OVER w AS previous_id, lag(date) OVER w AS previous_date,
+         lag(merchant_state) OVER w AS previous_state
+  FROM clean WHERE date IS NOT NULL AND merchant_state IS NOT NULL AND use_chip <> 'Online Transaction'
+  WINDOW w AS ({_CARD_ORDER})
+) WHERE merchant_state <> previous_state AND previous_date >= date - INTERVAL 1 HOUR"""
+
+# Uses of a card with at most an hour between neighbours.
+CARD_SESSIONS_SQL = _W + f""", linked AS (
+  SELECT *, coalesce(lag(date) OVER ({_CARD_ORDER}) >= date - INTERVAL 1 HOUR, false) AS goes_on
+  FROM clean WHERE date IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER ({_CARD_ORDER}) AS session FROM linked
+)
+SELECT card_id, min(date) AS session_start, max(date) AS session_end, count(*) AS transactions,
+       count(DISTINCT merchant_id) AS merchants, CAST(sum(abs(amount)) AS DECIMAL(38,6)) AS total_amount,
+       count(*) FILTER (WHERE id IN {_FRAUD_IDS}) AS fraud_transactions
+FROM numbered GROUP BY card_id, session"""
+
+# Payments of 100 or more after two or more of at most 10, none dated over a week before.
+CARD_TESTING_SEQUENCES_SQL = _W + f""", payments AS (
+  SELECT id, mcc, amount, card_id, date, row_number() OVER ({_CARD_ORDER}) AS place
+  FROM clean WHERE date IS NOT NULL AND amount > 0
+), broken AS (
+  SELECT *, coalesce(max(place) FILTER (WHERE amount > 10)
+                     OVER (PARTITION BY card_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS last_break
+  FROM payments
+)
+SELECT b.id, b.mcc, b.amount, b.card_id, b.date, count(*) AS small_payments,
+       CAST(sum(p.amount) AS DECIMAL(38,6)) AS small_amount, min(p.date) AS first_small_date
+FROM broken b JOIN payments p ON p.card_id = b.card_id AND p.place > b.last_break AND p.place < b.place
+                             AND p.date >= b.date - INTERVAL 7 DAY
+WHERE b.amount >= 100 GROUP BY ALL HAVING count(*) >= 2"""
+
+# All periods of each merchant, from any of its days to any later one.
+MERCHANT_CHANGE_POINTS_SQL = _W + """, daily AS (
+  SELECT merchant_id, CAST(date AS DATE) AS day, count(*) AS n, count(*) FILTER (WHERE Fraud_Status = 'Yes') AS f
+  FROM enriched WHERE date IS NOT NULL GROUP BY 1, 2
+), summed AS (
+  SELECT *, sum(n) OVER m AS all_n, sum(f) OVER m AS all_f, sum(n) OVER d AS n_to, sum(f) OVER d AS f_to
+  FROM daily WINDOW m AS (PARTITION BY merchant_id), d AS (PARTITION BY merchant_id ORDER BY day)
+), periods AS (
+  SELECT a.merchant_id, a.day AS shift_date, b.day AS peak_date, CAST(b.n_to - a.n_to + a.n AS BIGINT) AS transactions,
+         CAST(b.f_to - a.f_to + a.f AS BIGINT) AS fraud_transactions, a.all_n, a.all_f
+  FROM summed a JOIN summed b ON a.merchant_id = b.merchant_id AND a.day <= b.day WHERE a.all_f > 0
+)
+SELECT merchant_id, shift_date, peak_date, transactions, fraud_transactions,
+       CAST(fraud_transactions * all_n - transactions * all_f AS DOUBLE) / all_n AS excess
+FROM periods
+QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY fraud_transactions * all_n - transactions * all_f DESC,
+                           peak_date, shift_date DESC) = 1
+ORDER BY excess DESC, merchant_id"""
+
+# Cards without fraud so many days after their first use.
+TIME_TO_FIRST_FRAUD_SQL = _W + f""", cards AS (
+  SELECT card_id, min(CAST(date AS DATE)) AS first, max(CAST(date AS DATE)) AS last,
+         min(CAST(date AS DATE)) FILTER (WHERE id IN {_FRAUD_IDS}) AS fraud
+  FROM clean WHERE date IS NOT NULL GROUP BY card_id
+), ends AS (
+  SELECT CAST(coalesce(fraud, last) - first AS INTEGER) AS days, fraud IS NOT NULL AS frauds FROM cards
+), steps AS (
+  SELECT days, (SELECT count(*) FROM ends o WHERE o.days >= e.days) AS cards_at_risk, count(*) AS first_frauds
+  FROM ends e WHERE frauds GROUP BY days
+)
+SELECT *, 100 * product(1 - first_frauds / cards_at_risk) OVER (ORDER BY days) AS free_share FROM steps ORDER BY days"""
+
+FRAUD_CUBE_SQL = _W + f"""
+SELECT merchant_state, use_chip, Category, grouping(merchant_state) = 1 AS all_states, grouping(use_chip) = 1 AS all_channels,
+       grouping(Category) = 1 AS all_categories, count(*) AS total_transactions, {_YES} AS fraud_transactions,
+       {_YES} / count(*) * 100 AS fraud_rate,
+       CAST(coalesce(sum(abs(amount)) FILTER (WHERE Fraud_Status = 'Yes'), 0) AS DOUBLE) AS fraud_amount
+FROM enriched GROUP BY CUBE (merchant_state, use_chip, Category)"""
+
 # Failed records per message, and what became of their payments.
 FAILED_PAYMENTS_BY_ERROR_SQL = _W + f""", failed AS (
   SELECT row_number() OVER () AS row, {_key('id')} AS id, abs({_amount('amount')}) AS amount, errors

@@ -12,6 +12,8 @@ replaces the earlier output as far as every reader is concerned.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,29 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/cardlake-{purpose}-{uuid.uuid4().hex}"
 
 
+# Folders made by ``saved`` within each open block of ``temporary_tables``.
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end of the block, every table that :func:`saved` has written in it."""
+    made: list[str] = []
+    _temporary.append(made)
+    try:
+        yield
+    finally:
+        _temporary.remove(made)
+        for folder in made:
+            remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling code has made itself in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet in a fresh shared folder and return it read back.
 
@@ -45,6 +70,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     pruned by column and fixes values that depend on how rows were partitioned.
     """
     folder = new_work_folder(df.sparkSession, purpose)
+    for made in _temporary:
+        made.append(folder)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
