@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cardlake.sources.sinks import saved
 
 # Windows that a task remembers, and the ids that the two sides of one may have at most to be remembered.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 # Different pairs of all documents in a block.
 BLOCK_PAIRS = 1 << 20
 
@@ -126,57 +126,57 @@ class Aligner:
         self.sides = a, b
         self.lengths = [np.array([*map(len, s.pieces)]) for s in self.sides]
         self.marked = [np.array([p[:1] == b" " for p in s.pieces]) for s in self.sides]
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes, bytes]] = {}
-
-    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes, bytes]:
-        """Groups as text, the text itself, and all linked pairs, of one window of ids."""
-        ids = [np.frombuffer(k, np.uint32).tolist() for k in key]
-        parts = [[s.pieces[i] for i in some] for s, some in zip(self.sides, ids)]
-        text = b"".join(parts[0])
-        ends = [np.cumsum([*map(len, p)]).tolist() for p in parts]
-        both, groups, links, at = set(ends[0]) & set(ends[1]), [], [], [0, 0]
-        for end in sorted(both):
-            group = []
-            for side in (0, 1):
-                to = ends[side].index(end, at[side]) + 1
-                group.append(ids[side][at[side] : to])
-                at[side] = to
-            groups.append("|".join(",".join(map(str, some)) for some in group))
-            links += [x << 32 | y for x in group[0] for y in group[1]]
-        # If the two sides differ, nothing that this window is part of can equal the text.
-        found = ";".join(groups), text if text == b"".join(parts[1]) else text + b"\0", np.array(links, np.int64).tobytes()
-        if len(key[0]) + len(key[1]) <= 4 * LONGEST:
-            if len(self.windows) > REMEMBERED:
-                self.windows.clear()
-            self.windows[key] = found
-        return found
+        self.windows: dict[tuple[bytes, bytes], str] = {}
 
     def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray] | None:
         """Tokens of either side, groups, the groups as text and all linked pairs; None without matching tokens."""
         if not text:
             return None
-        ids = [np.array(s.encode(text), np.uint32) for s in self.sides]
-        ends = [np.cumsum(n[i]) for n, i in zip(self.lengths, ids)]
+        lists = [s.encode(text) for s in self.sides]
         plain = b" " + text.encode()
-        if ends[0][-1] != len(plain) or ends[1][-1] != len(plain):
+        if any(b"".join(map(s.pieces.__getitem__, some)) != plain for s, some in zip(self.sides, lists)):
             return None
-        last = []
+        ids = [np.array(some, np.uint32) for some in lists]
+        ends = [np.cumsum(n[i]) for n, i in zip(self.lengths, ids)]
+        firsts = []  # for each side, the first token of every group, and the end
         for own, other in (ends, ends[::-1]):
             met = np.zeros(len(plain) + 1, bool)
             met[other] = True
-            last.append(np.flatnonzero(met[own]))
-        cut = np.logical_and(*(m[i[at[:-1] + 1]] for m, i, at in zip(self.marked, ids, last)))
-        cuts = [[0, *(4 * (at[:-1][cut] + 1)).tolist(), 4 * len(i)] for i, at in zip(ids, last)]
-        a, b = (i.tobytes() for i in ids)
-        known, find = self.windows.get, self._window
-        found = [
-            known(key) or find(key)
-            for key in zip((a[s:e] for s, e in zip(cuts[0], cuts[0][1:])), (b[s:e] for s, e in zip(cuts[1], cuts[1][1:])))
-        ]
-        groups, texts, links = zip(*found)
-        if b"".join(texts) != plain:
-            return None
-        return len(ids[0]), len(ids[1]), len(last[0]), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+            firsts.append(np.concatenate([[0], np.flatnonzero(met[own]) + 1]))
+        inner = np.logical_and(*(m[i[f[1:-1]]] for m, i, f in zip(self.marked, ids, firsts)))
+        cuts = np.concatenate([[0], np.flatnonzero(inner) + 1, [len(firsts[0]) - 1]])
+        return len(ids[0]), len(ids[1]), len(firsts[0]) - 1, self._written(ids, lists, firsts, cuts), self._links(*ids, *firsts)
+
+    def _written(self, ids: list[np.ndarray], lists: list[list[int]], firsts: list[np.ndarray], cuts: np.ndarray) -> str:
+        """The groups as text, window by window; ``cuts`` are the first groups of windows."""
+        sides = []
+        for some, first in zip(ids, firsts):
+            data, at = some.tobytes(), (4 * first[cuts]).tolist()
+            sides.append([data[s:e] for s, e in zip(at, at[1:])])
+        keys = [*zip(*sides)]
+        found = [*map(self.windows.get, keys)]
+        if None in found:
+            (a, b), (to_a, to_b), cuts = lists, (f.tolist() for f in firsts), cuts.tolist()
+            if len(self.windows) > REMEMBERED:
+                self.windows.clear()
+            for n, (key, known) in enumerate(zip(keys, found)):
+                if known is None:
+                    found[n] = ";".join([
+                        f"{a[i]}|{b[k]}" if j - i == m - k == 1 else f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}"
+                        for g in range(cuts[n], cuts[n + 1]) for i, j, k, m in ((to_a[g], to_a[g + 1], to_b[g], to_b[g + 1]),)
+                    ])
+                    if len(key[0]) + len(key[1]) <= 4 * LONGEST:
+                        self.windows[key] = found[n]
+        return ";".join(found)
+
+    @staticmethod
+    def _links(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray) -> np.ndarray:
+        """Every token of ``a`` with every one of ``b`` in its group, as one number each."""
+        per_group = np.diff(first_b)
+        group = np.repeat(np.arange(len(per_group)), np.diff(first_a))
+        times = per_group[group]
+        place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - first_b[group], times)
+        return np.repeat(a.astype(np.int64) << 32, times) | b[place]
 
 
 _RESULT = "n_a long, n_b long, n_groups long, n_links long"
