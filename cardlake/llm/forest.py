@@ -32,8 +32,8 @@ VALUES, ORDERS = 128, 16
 DEPTHS = (3, 5, 8, 14, 30, VALUES)
 # A region is crowded if it holds more sets or more shingles than this.
 MOST_SETS, MOST_SHINGLES = 2000, 1 << 23
-# How far the share of equal values may lie below the similarity: four standard deviations of 128 draws.
-ERROR = 0.15
+# How far a similarity judged by two bits of each value may lie below the true one: four standard deviations.
+ERROR = 0.17
 
 # Shingles and words handled at once, and words that a task remembers.
 AT_ONCE, REMEMBERED = 1 << 18, 1 << 20
@@ -72,21 +72,27 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
+def sketches(values: np.ndarray) -> np.ndarray:
+    """The last two bits of every MinHash value, as four 64-bit numbers a set."""
+    bits = (values.astype(np.uint8) & 3).reshape(len(values), -1, 4) << np.array([0, 2, 4, 6], np.uint8)
+    return np.bitwise_or.reduce(bits, axis=2).view(np.uint64)
+
+
 def _described(docs: DataFrame, shingle: int) -> DataFrame:
-    """Per row of ``docs``: size and hash of its set, its signature, and the signature's last bytes as a sketch."""
+    """Per row of ``docs``: size and hash of its set, its signature and sketch."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
 
         def rows(keys: list[pa.Array], sets: list[np.ndarray]) -> pa.RecordBatch:
             some = [s for s in sets if len(s)]
-            values = iter(signatures(some) if some else ())
-            found = [(len(s), xxhash.xxh3_128_digest(s), next(values)) if len(s) else (0, None, None) for s in sets]
-            sizes, hashes, values = zip(*found)
+            values = signatures(some) if some else np.empty((0, VALUES), np.uint32)
+            each = zip(values, sketches(values))
+            found = [
+                (len(s), xxhash.xxh3_128_digest(s), *(v.tobytes() for v in next(each))) if len(s) else (0, None, None, None) for s in sets
+            ]
             return pa.RecordBatch.from_arrays(
-                [*keys, pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()),
-                 pa.array([v if v is None else v.tobytes() for v in values], pa.binary()),
-                 pa.array([v if v is None else v.astype(np.uint8).tobytes() for v in values], pa.binary())],
+                [*keys, *map(pa.array, zip(*found), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
                 ["doc_id", "text_hash", "n_shingles", "set_hash", "signature", "sketch"],
             )
 
@@ -117,6 +123,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
             sets = [shingle_set(t.as_py(), shingle, words).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sets, pa.binary())], ["set_id", "shingles"])
 
+    # Both tables grow alike, so neither is ever sent to all tasks.
+    wanted = wanted.hint("merge")
     one = docs["doc_id"].eqNullSafe(wanted["first_id"]) & (F.xxhash64(docs["text"]) == wanted["first_hash"])
     return docs.join(wanted, one).select("set_id", "text").mapInArrow(read, "set_id long, shingles binary")
 
@@ -137,10 +145,11 @@ def _regions(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _alike(regions: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> np.ndarray:
+def _alike(regions: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, similarity: float) -> np.ndarray:
     """For each row, the first row that a chain of alike rows of its region leads to."""
     roots = np.arange(len(regions))
-    least = (similarity - ERROR) * VALUES
+    # Unlike sets agree in a quarter of the bit pairs.
+    most = 0.75 * VALUES * (1 - similarity + ERROR)
     ends, apart, here = [], 0, np.arange(len(regions))
     while True:
         apart += 1
@@ -151,7 +160,9 @@ def _alike(regions: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similar
         there = here + apart
         near = np.minimum(sizes[here], sizes[there]) >= similarity * np.maximum(sizes[here], sizes[there])
         a, b = here[near], there[near]
-        same = (sketches[a] == sketches[b]).sum(axis=1) >= least
+        differing = sketch[a] ^ sketch[b]
+        differing = (differing | (differing >> np.uint64(1))) & np.uint64(0x5555555555555555)
+        same = np.bitwise_count(differing).sum(axis=1) <= most
         ends.append((a[same], b[same]))
     if not ends:
         return roots
@@ -175,8 +186,8 @@ def _candidate_groups(rows: DataFrame, similarity: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _regions(batches, "region"):
             regions, ids, sizes = (part[c].to_numpy() for c in ("region", "set_id", "n_shingles"))
-            sketches = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(-1, VALUES)
-            roots = _alike(regions, sizes, sketches, similarity)
+            sketch = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            roots = _alike(regions, sizes, sketch, similarity)
             order = np.argsort(roots, kind="stable")
             _, firsts, counts = np.unique(roots[order], return_index=True, return_counts=True)
             mixed = ids[order].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -204,7 +215,7 @@ def _candidates(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFram
             "regions",
         )
         crowded = (F.col("n") > 2) & (_load("n", "total") > 1)
-        found.append(_candidate_groups(rows.join(regions.where(~crowded), "region"), similarity))
+        found.append(_candidate_groups(rows.join(regions.where(~crowded).hint("merge"), "region"), similarity))
         regions = regions.where(crowded)
         if regions.isEmpty():
             break
