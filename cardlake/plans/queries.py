@@ -365,7 +365,7 @@ def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejections_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per calendar date and reason."""
-    return audit.rejections_by_date(audit.rejected_transactions(load_transactions(spark, folder)))
+    return audit.rejections_by_date(load_transactions(spark, folder))
 
 
 def failed_payments_by_error(spark: SparkSession, folder: str) -> DataFrame:
