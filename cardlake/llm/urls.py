@@ -10,6 +10,7 @@ URL of the corpus could match.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from cardlake.sources.sinks import saved
 
-BITS_PER_KEY = 10
 HASHES = 5
+# Share of other keys that a filter lets through by mistake, at most.
+MISTAKES = 0.01
 # A cascade goes to every task; longer lists are looked up by a join instead.
 LARGEST_LIST = 20_000_000
 
@@ -64,9 +66,15 @@ class Cascade:
         return depth % 2 == 1
 
 
-def _filter(keys: DataFrame, level: int, n_keys: int) -> np.ndarray:
-    """Bloom filter of a column of keys; its parts are made and joined by Spark."""
-    words = max(1, -(-n_keys * BITS_PER_KEY // 64))
+def _filter(keys: DataFrame, level: int, n_keys: int, n_others: int) -> np.ndarray:
+    """Bloom filter of a column of keys; its parts are made and joined by Spark.
+
+    However many the others are, about as many of them pass as there are keys
+    at most, so that the next filter is no larger.
+    """
+    share = min(MISTAKES, n_keys / max(1, n_others))
+    bits_per_key = -HASHES / math.log1p(-(share ** (1 / HASHES)))
+    words = max(1, math.ceil(n_keys * bits_per_key / 64))
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,9 +93,10 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     """A cascade that tells ``listed`` from ``others``, two tables of distinct keys without overlap."""
     levels: list[np.ndarray] = []
     inside, outside = listed, others
-    while n := inside.count():
+    n, n_outside = inside.count(), outside.count()
+    while n:
         level = len(levels)
-        levels.append(_filter(inside, level, n))
+        levels.append(_filter(inside, level, n, n_outside))
         one = Cascade([levels[-1]])
 
         def passing(batches: Iterator[pa.RecordBatch], one: Cascade = one, level: int = level) -> Iterator[pa.RecordBatch]:
@@ -97,6 +106,7 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
                 yield batch.filter(pa.array(through))
 
         inside, outside = saved(outside.mapInArrow(passing, outside.schema), "cascade-level"), inside
+        n, n_outside = inside.count(), n
     return Cascade(levels)
 
 

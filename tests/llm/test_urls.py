@@ -16,6 +16,15 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert [k in listed for k in keys] == cascade.listed(keys).tolist()
 
 
+def test_filters_stay_small_however_many_keys_are_unlisted(spark):
+    others = spark.range(200_000).selectExpr("concat('page', id, '.example/') AS key")
+    listed = spark.range(20).selectExpr("concat('listed', id, '.example/') AS key")
+    cascade = urls.build_cascade(listed, others)
+    assert sum(map(len, cascade.levels)) * 64 < 20 * 200
+    assert cascade.listed([f"listed{i}.example/" for i in range(20)]).all()
+    assert not cascade.listed([f"page{i}.example/" for i in range(200_000)]).any()
+
+
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("a.example.com/", "allow"), (None, "block"), ("odd", "block")]
 CASES = [
     ("http://x.example.net/en/1?q=/", "x.example.net", "/en/1", "example.net/en/", "allow"),
