@@ -15,9 +15,8 @@ that agrees with the piece before it.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,13 +27,16 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Words and neighbouring pieces that a task remembers from batch to batch.
 REMEMBERED_WORDS = 400_000
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 500_000
 # Words put in order at once, and characters of a very long text split at once; both bound memory.
 WORDS_AT_ONCE = 200_000
 PIECE = 1 << 20
 
 _NORMAL, _USER, _BYTE = 1, 4, 6
 _MARKED = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
+_LETTERS = "A-Za-z\u00c0-\u024f"
+_MARKED_LETTERS = re.compile(f"{SPACE}*[{_LETTERS}]+|{SPACE}*[^{_LETTERS}{SPACE}]+|{SPACE}+")
+_BORDER = re.compile(f"[{_LETTERS}][^{_LETTERS}]|[^{_LETTERS}{SPACE}][{_LETTERS}]")
 
 
 class PieceModel:
@@ -42,9 +44,10 @@ class PieceModel:
 
     def __init__(self, model: bytes):
         self.model = model
+        self._pairs = 0
 
     def __reduce__(self):
-        return PieceModel, (self.model,)
+        return _of_process, (self.model,)
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -87,11 +90,33 @@ class PieceModel:
                 halves[piece] = tuple(steps[-2])
         return halves
 
+    @cached_property
+    def _endings(self) -> dict[str, list[tuple[int, str, bytes, set[str], set[str]]]]:
+        """For everything that some piece begins with: the pieces that it ends with.
+
+        Each with its length as a negative number, its ids, and the pieces
+        before it that are known to agree with it and not to.
+        """
+        single = [p for p in self.ids if len(p) == 1]
+        pieces = {p: (-len(p), p, self._code(p), {""}, set()) for p in (*single, *self._halves)}
+        begun = {p[:n] for p in pieces for n in range(len(p) + 1)}
+        return {text: [pieces[text[i:]] for i in range(len(text) - 1, -1, -1) if text[i:] in pieces] for text in begun}
+
+    def _code(self, piece: str) -> bytes:
+        """Id of a piece, or those of its bytes, as four bytes each."""
+        ids = [self.ids[piece]] if piece in self.ids else [self._bytes[b] for b in piece.encode("utf-8", "replace")]
+        return np.array(ids, np.int32).tobytes()
+
     @cached_property
     def _bytes(self) -> list[int]:
         ids = {int(p.piece[3:5], 16): i for i, p in enumerate(self._spec.pieces) if p.type == _BYTE}
         return [ids[b] for b in range(256)]
 
+    @cached_property
+    def _parted(self) -> re.Pattern:
+        """What a text is parted by: marked words, without the signs after them if no piece holds both."""
+        return _MARKED if any(_BORDER.search(p) for p in self.ids) else _MARKED_LETTERS
+
     @cached_property
     def _texts(self) -> list[bytes]:
         """What each id stands for."""
@@ -102,11 +127,7 @@ class PieceModel:
         ]
 
     @cached_property
-    def _words(self) -> dict[str, tuple[int, ...]]:
-        return {}
-
-    @cached_property
-    def _agreed(self) -> dict[tuple[str, str], bool]:
+    def _words(self) -> dict[str, bytes]:
         return {}
 
     def _merge(self, text: str) -> Iterator[list[str]]:
@@ -140,40 +161,41 @@ class PieceModel:
                 return True
 
     def _walk(self, words: list[str]) -> None:
-        """Find the pieces of ``words``, sorted and distinct, and remember them."""
-        starts: list[int] = [0]  # for each prefix length, where its last piece starts
-        made, ids, last = self._halves, self.ids, ""
-        longest = max(map(len, ids))
-        agreed = self._agreed
-        if len(agreed) > REMEMBERED_PAIRS:
-            agreed.clear()
+        """Find the pieces of ``words``, sorted and distinct, and remember their ids."""
+        # For each prefix: its last piece, all its ids, and its longest ending that some piece begins with.
+        pieces, ids, open_ends, last = [""], [b""], [""], ""
+        endings = self._endings
+        if self._pairs > REMEMBERED_PAIRS:
+            del self._endings
+            endings, self._pairs = self._endings, 0
         for word in words:
             shared = 0
             for a, b in zip(word, last):
                 if a != b:
                     break
                 shared += 1
-            del starts[shared + 1 :]
-            for end in range(len(starts), len(word) + 1):
-                for start in range(end - 1, max(-1, end - longest - 1), -1):
-                    piece = word[start:end]
-                    if piece not in made and end - start > 1:
-                        continue
-                    if start:
-                        pair = word[starts[start] : start], piece
-                        fits = agreed.get(pair)
-                        if fits is None:
-                            fits = agreed[pair] = self._agree(*pair)
-                        if not fits:
-                            continue
-                    starts.append(start)
-                    break
-            last, end, found = word, len(word), []
-            while end:
-                piece = word[starts[end] : end]
-                found.append((ids[piece],) if piece in ids else [self._bytes[b] for b in piece.encode("utf-8", "replace")])
-                end = starts[end]
-            self._words[word] = tuple(chain.from_iterable(reversed(found)))
+            del pieces[shared + 1 :], ids[shared + 1 :], open_ends[shared + 1 :]
+            open_end = open_ends[-1]
+            for letter in word[shared:]:
+                open_end += letter
+                while open_end not in endings:
+                    open_end = open_end[1:]
+                for back, piece, code, fitting, others in endings[open_end]:
+                    before = pieces[back]
+                    if before in fitting:
+                        break
+                    if before not in others:
+                        self._pairs += 1
+                        if self._agree(before, piece):
+                            fitting.add(before)
+                            break
+                        others.add(before)
+                else:  # a letter that is in no piece
+                    back, piece, code = -1, letter, self._code(letter)
+                pieces.append(piece)
+                ids.append(ids[back] + code)
+                open_ends.append(open_end)
+            self._words[word], last = ids[-1], word
 
     def _parts(self, text: str | None) -> Iterator[list[str]]:
         """The marked words of a text, in lists of bounded size for very long texts."""
@@ -187,12 +209,12 @@ class PieceModel:
                 end += 1
             end = text.find(SPACE, end) if end < len(text) else len(text)
             end = len(text) if end < 0 else end
-            yield _MARKED.findall(text, at, end)
+            yield self._parted.findall(text, at, end)
             at = end
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each whole text; none for a null or empty one."""
-        flat, ends, words, waiting = array("i"), [0], [], 0
+        flat, ends, words, waiting = bytearray(), [0], [], 0
 
         def flush() -> None:
             if len(self._words) > REMEMBERED_WORDS:
@@ -200,9 +222,9 @@ class PieceModel:
             self._walk(sorted(set(chain.from_iterable(filter(None, words))) - self._words.keys()))
             for some in words:
                 if some is None:
-                    ends.append(len(flat))
+                    ends.append(len(flat) // 4)
                 else:
-                    flat.extend(chain.from_iterable(map(self._words.__getitem__, some)))
+                    flat.extend(b"".join(map(self._words.__getitem__, some)))
             words.clear()
 
         for text in texts:
@@ -214,7 +236,7 @@ class PieceModel:
                     waiting = 0
             words.append(None)
         flush()
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(flat, np.int32)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
 
     def decode(self, ids: list[int] | None) -> str:
         """The text that ``ids`` stand for."""
@@ -222,6 +244,12 @@ class PieceModel:
         return text[1:] if self._spec.normalizer_spec.add_dummy_prefix and text[:1] == " " else text
 
 
+@lru_cache(1)
+def _of_process(model: bytes) -> PieceModel:
+    """The model that all tasks of a Python process share, with the words it remembers."""
+    return PieceModel(model)
+
+
 def encoded(text: Column, model: PieceModel) -> Column:
     """Column with the piece ids of each whole text, an empty list for null and empty texts."""
 
