@@ -9,18 +9,27 @@ tables put them in a fresh folder inside the shared folder named by
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import approx, audit, card_sequences, cleaning, enrichment, exposure, fraud_model, fraud_onset, reports, velocity
+from cardlake.operators import (
+    approx, audit, card_sequences, cleaning, comparison, distinct_cards, enrichment, exposure, fraud_model, fraud_onset, reports,
+    risk_spread, velocity,
+)
 from cardlake.plans import batch_job
 from cardlake.plans.erasure import StoredTransactions
 from cardlake.sources import tables
-from cardlake.sources.sinks import new_work_folder
+from cardlake.sources.sinks import new_work_folder, read_committed, replace_table
 
 # Month/day/year transaction times, for feeds not written in ISO form.
 US_DATE_PATTERN = "MM/dd/yyyy HH:mm"
 # The card holder, a company, whose deletion request is carried out.
 ERASED_HOLDER = 700_001
+# A year, a season over its end, and a single day.
+CARD_PERIODS = [(date(2023, 1, 1), date(2023, 12, 31)), (date(2023, 11, 24), date(2024, 1, 7)), (date(2024, 2, 29), date(2024, 2, 29))]
+# Transactions before this time are those that a fraud model was trained on.
+MODEL_TRAINED = datetime(2024, 1, 1)
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +289,18 @@ def time_to_first_fraud(spark: SparkSession, folder: str) -> DataFrame:
     return fraud_onset.time_to_first_fraud(clean_transactions(spark, folder), load_fraud_labels(spark, folder))
 
 
+def merchant_risk_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchants by fraud risk that spreads along shared cards."""
+    return risk_spread.merchant_risk_spread(clean_transactions(spark, folder), load_fraud_labels(spark, folder))
+
+
+def distinct_cards_by_merchant_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cards per merchant in several periods, from daily sketches that are stored first."""
+    store = new_work_folder(spark, "daily-cards")
+    replace_table(distinct_cards.daily_card_sketches(clean_transactions(spark, folder)), store)
+    return distinct_cards.distinct_cards(read_committed(spark, store), CARD_PERIODS)
+
+
 def fraud_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud by state, channel and category with every subtotal."""
     return reports.fraud_cube(_enriched(spark, folder))
@@ -402,6 +423,17 @@ def lookup_key_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return audit.lookup_key_fanout(run.clean, run.inputs.merchant_codes, run.inputs.fraud_labels)
 
 
+def compare_enrichment_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows that change if dated copies of a payment win over undated ones."""
+    inputs, output = tables.read_inputs(spark, folder), new_work_folder(spark, "compared")
+    stored = []
+    for name, undated_wins in (("before", True), ("after", False)):
+        clean = cleaning.clean_transactions(inputs.transactions, undated_wins=undated_wins)
+        replace_table(enrichment.enrich_transactions(clean, inputs.merchant_codes, inputs.fraud_labels), f"{output}/{name}")
+        stored.append(read_committed(spark, f"{output}/{name}"))
+    return comparison.differing_rows(*stored)
+
+
 def erase_card_holder(spark: SparkSession, folder: str) -> DataFrame:
     """The stored enriched table after a holder was erased and the whole feed delivered once more."""
     inputs = tables.read_inputs(spark, folder)
@@ -440,3 +472,8 @@ def fraud_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud probability for every clean transaction."""
     run = batch_job.stages_from(spark, folder)
     return fraud_model.risk_scores(run.enriched, enrichment.with_merchants(run.clean, run.inputs.merchant_codes))
+
+
+def fraud_model_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far recent transactions differ from those that a fraud model was trained on, column by column."""
+    return comparison.input_drift(_enriched(spark, folder), MODEL_TRAINED)

@@ -602,3 +602,35 @@ INPUT_PROFILE_SQL = " UNION ALL ".join(
     }.items()
     for column in columns
 )
+
+_COMPARED = "id, mcc, amount, date, Category, Business_Type, Fraud_Status"
+
+CHANGED_BY_DATED_COPIES_SQL = _W + f"""
+, clean_after AS (
+  SELECT {_RAW} FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, mcc, amount ORDER BY date DESC NULLS LAST, {_TIES_ORDER}) AS rn
+    FROM candidates
+  ) WHERE rn = 1
+), enriched_after AS (
+  SELECT c.id, c.mcc, c.amount, c.date, {_unknown('m.Category')} AS Category, {_unknown('m.Business_Type')} AS Business_Type,
+         {_unknown('l.Fraud_Status')} AS Fraud_Status
+  FROM clean_after c LEFT JOIN merchants m ON c.mcc = m.mcc LEFT JOIN labels l ON c.id = l.id
+)
+SELECT {_COMPARED}, CAST(sum(b) AS BIGINT) AS copies_before, CAST(sum(1 - b) AS BIGINT) AS copies_after
+FROM (SELECT {_COMPARED}, 1 AS b FROM enriched UNION ALL SELECT {_COMPARED}, 0 AS b FROM enriched_after)
+GROUP BY {_COMPARED} HAVING sum(b) <> sum(1 - b)"""
+
+_SIDES = "count(*) FILTER (WHERE date < '2024-01-01') AS t, count(*) FILTER (WHERE date >= '2024-01-01') AS r"
+
+MODEL_INPUT_DRIFT_SQL = _W + f"""
+, dated AS (SELECT * FROM enriched WHERE date IS NOT NULL
+), totals AS (SELECT {_SIDES} FROM dated
+), by_amount AS (SELECT amount, {_SIDES} FROM dated GROUP BY amount
+), gaps AS (
+  SELECT 'amount' AS column_name, sum(t) OVER (ORDER BY amount) AS t, sum(r) OVER (ORDER BY amount) AS r, 1 AS part FROM by_amount
+""" + "".join(f"""  UNION ALL SELECT '{c}', t, r, 2 FROM (SELECT {v} AS v, {_SIDES} FROM dated GROUP BY v)
+""" for c, v in (("hour", "hour(date)"), ("use_chip", "use_chip"), ("Category", "Category"), ("Business_Type", "Business_Type"))) + """)
+SELECT column_name, any_value(totals.t) AS training_rows, any_value(totals.r) AS recent_rows,
+       round(CASE WHEN column_name = 'amount' THEN max(abs(gaps.t / totals.t - gaps.r / totals.r))
+                  ELSE sum(abs(gaps.t / totals.t - gaps.r / totals.r)) / 2 END, 9) AS drift
+FROM gaps, totals GROUP BY column_name"""
