@@ -11,8 +11,9 @@ URL of the corpus could match.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from cardlake.sources.sinks import saved
 HASHES = 5
 # Share of other keys that a filter lets through by mistake, at most.
 MISTAKES = 0.01
-# A cascade goes to every task; longer lists are looked up by a join instead.
+# A cascade goes to every task; longer lists are dealt into parts with a cascade each, looked up one after another.
 LARGEST_LIST = 20_000_000
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -141,36 +142,41 @@ def judge(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataF
     )
     lengths = [r[0] for r in rules.select(F.length("key") - F.instr("key", "/") + 1).distinct().collect()]
     keyed = parts.withColumn("keys", _keys(sorted(lengths)))
-    if rules.count() > LARGEST_LIST:
-        return _judge_by_join(keyed, rules, otherwise)
     universe = saved(keyed.select(F.explode("keys").alias("key")).distinct(), "url-keys")
     in_use = saved(universe.join(rules, "key"), "rules-in-use")
-    listed = build_cascade(in_use.select("key"), universe.join(in_use, "key", "left_anti"))
-    blocks = F.col("rule_verdict") == "block"
-    blocked = build_cascade(in_use.where(blocks).select("key"), in_use.where(~blocks).select("key"))
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_parts = max(1, math.ceil(in_use.count() / LARGEST_LIST))
+    schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, host string, path string, keys array<string>, rule string, verdict string"
+    judged = keyed.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(None).cast("string")})
+    for part in range(n_parts):
+        if part:
+            judged = saved(judged, "urls-judged-in-part")
+        dealt = F.crc32("key") % n_parts == part
+        rules_here, blocks = in_use.where(dealt), F.col("rule_verdict") == "block"
+        listed = build_cascade(rules_here.select("key"), universe.where(dealt).join(rules_here, "key", "left_anti"))
+        blocked = build_cascade(rules_here.where(blocks).select("key"), rules_here.where(~blocks).select("key"))
+        judged = judged.mapInArrow(_judge_by(listed, blocked, part, n_parts), schema)
+    return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(otherwise)).alias("verdict"))
+
+
+def _judge_by(listed: Cascade, blocked: Cascade, part: int, n_parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Gives URLs the longest rule that fits among those so far and those of one part of the list."""
+
+    def length(rule: str) -> tuple[int, int]:
+        return len(rule), rule.index("/")
+
+    def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("keys").to_pylist()
-            keys = sorted({k for some in lists for k in some})
+            lists, rules, verdicts = (batch.column(c).to_pylist() for c in ("keys", "rule", "verdict"))
+            keys = sorted({k for some in lists for k in some if crc32(k.encode()) % n_parts == part})
             met = [k for k, yes in zip(keys, listed.listed(keys)) if yes]
-            verdicts = {k: "block" if yes else "allow" for k, yes in zip(met, blocked.listed(met))}
-            fits = [max((k for k in some if k in verdicts), key=lambda k: (len(k), k.index("/")), default=None) for some in lists]
+            here = {k: "block" if yes else "allow" for k, yes in zip(met, blocked.listed(met))}
+            for i, some in enumerate(lists):
+                best = max((k for k in some if k in here), key=length, default=None)
+                if best is not None and (rules[i] is None or length(best) > length(rules[i])):
+                    rules[i], verdicts[i] = best, here[best]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("page_id", "host", "path")), pa.array(fits, pa.string()),
-                 pa.array([verdicts.get(k, otherwise) for k in fits], pa.string())],
-                ["page_id", "host", "path", "rule", "verdict"],
+                [*(batch.column(c) for c in ("page_id", "host", "path", "keys")), pa.array(rules, pa.string()), pa.array(verdicts, pa.string())],
+                ["page_id", "host", "path", "keys", "rule", "verdict"],
             )
 
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return keyed.mapInArrow(decide, f"page_id {id_type}, host string, path string, rule string, verdict string")
-
-
-def _judge_by_join(keyed: DataFrame, rules: DataFrame, otherwise: str) -> DataFrame:
-    """The same verdicts for lists too long to hand to every task."""
-    keyed = saved(keyed.withColumn("row", F.monotonically_increasing_id()), "page-keys")
-    longest = F.max(F.struct(F.length("key"), F.instr("key", "/"), F.col("key").alias("rule"), F.col("rule_verdict").alias("verdict")))
-    found = keyed.select("row", F.explode("keys").alias("key")).join(rules, "key").groupBy("row").agg(longest.alias("best"))
-    return keyed.join(found, "row", "left").select(
-        "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict")
-    )
+    return judge_batches

@@ -42,7 +42,7 @@ def test_verdicts(spark, monkeypatch):
     pages = spark.createDataFrame([(i, c[0], "x", "y") for i, c in enumerate(CASES)] * 2, "page_id long, url string, key string, rule string")
     rules = spark.createDataFrame(RULES, "rule string, verdict string")
     want = sorted(((i, *map(str, c[1:])) for i, c in enumerate(CASES)), key=str) * 2
-    for largest in (urls.LARGEST_LIST, 0):
+    for largest in (urls.LARGEST_LIST, 2):  # the second makes several parts
         monkeypatch.setattr(urls, "LARGEST_LIST", largest)
         got = [(r.page_id, r.host, r.path, str(r.rule), r.verdict) for r in urls.judge(pages, rules).collect()]
         assert sorted(got, key=str) == sorted(want, key=str)
