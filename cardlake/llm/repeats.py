@@ -34,6 +34,8 @@ WINDOW = 400
 GRAMS = (0.08, 0.5, 0.8, 0.95, 1.0)
 # Different stretches with one anchor that one task compares.
 COMPARED_AT_ONCE = 200
+# Contents that make up more than this share of all stretches, 10,000 at most, are matched without a shuffle.
+FREQUENT = 1e-4
 # Windows handled at once; bounds memory for very long texts.
 PIECE = 1 << 17
 # Rows that a task makes before it hands them on; one text can make very many.
@@ -151,7 +153,12 @@ def _spans(texts: DataFrame, window: int, grams: tuple[float, ...]) -> DataFrame
         runs.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("key", "start", "windows", "place")).alias("at")),
         "contents",
     )
-    whole = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select(
+    repeated, keys = contents.where("n > 1"), ["anchor", "content"]
+    frequent = F.col("n") > FREQUENT * runs.count()
+    few_frequent = F.broadcast(repeated.where(frequent).select(keys))
+    whole = runs.join(few_frequent, keys).unionByName(
+        runs.join(few_frequent, keys, "left_anti").join(repeated.where(~frequent).select(keys), keys)
+    ).select(
         "key", F.col("start").cast("long").alias("start"), (F.col("start") + F.col("windows") + window - 1).cast("long").alias("end")
     )
     variety = saved(contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "differing-anchors")
