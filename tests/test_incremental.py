@@ -85,6 +85,17 @@ def test_late_labels_equal_enriching_everything(spark, folder, whole):
     _same(whole.enriched, result)
 
 
+def test_unlabelled_rows_are_stored_once(spark):
+    root = _root()
+    rows = spark.sql("select id, 5411L as mcc, 5.00bd as amount, 'Unknown' as Fraud_Status from range(100)")
+    store = BucketStore(root, BUCKETS)
+    incremental.start_enriched(spark, store, rows)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/data").count() == 100
+    incremental.apply_labels(spark, store, spark.sql("select 3L as id, 'Yes' as Fraud_Status"), "first")
+    found = store.read(spark, store.latest(spark), incremental.ENRICHED)
+    assert found.count() == 100 and [r.id for r in found.where("Fraud_Status = 'Yes'").collect()] == [3]
+
+
 def test_refreshed_reports_equal_full_reports(spark, folder, whole):
     batches = [load_transactions(b) for b in _pieces(spark, f"{folder}/card_transactions.parquet", 3)]
     root, out = _root(), _root()
