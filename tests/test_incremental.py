@@ -170,6 +170,15 @@ def test_reopened_store_keeps_its_layout_and_far_slices(spark):
     assert sum(before[k] == after[k] for k in before) == len(before) - 1
 
 
+def test_a_batch_changes_reports_only_by_new_and_lost_rows(spark):
+    store = BucketStore(_root(), 1)
+    incremental.upsert_clean(spark, store, _records(spark, 1, 2, 3), "first")
+    later = _records(spark, 2).withColumn("date", F.lit("2024-03-02 09:15:00"))
+    change = incremental.prepare_clean_merge(spark, store, store.latest(spark), later.unionByName(_records(spark, 3, 4)))
+    found = {(r.id, r.date.day, r[incremental.SIGN]) for r in change.difference().collect()}
+    assert found == {(2, 1, -1), (2, 2, 1), (4, 1, 1)}
+
+
 def test_two_writers_are_noticed(spark):
     store = BucketStore(_root(), 4)
     base = store.latest(spark)
