@@ -36,6 +36,18 @@ def test_dedup_limits_groups_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in text or "WindowGroupLimit" in optimised
 
 
+def test_records_move_once_for_dedup_and_label_join(spark, folder):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan_text(q.join_fraud_labels(spark, folder))
+    finally:
+        spark.conf.set(key, before)
+    assert "SortMergeJoin" in text
+    assert text.count("Exchange hashpartitioning") == 2  # the records and the labels
+
+
 def test_merchant_codes_are_broadcast(spark, folder):
     df = q.join_merchants(spark, folder)
     df.collect()
