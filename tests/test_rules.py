@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 
+from cardlake.functions import parsing
 from cardlake.operators import cleaning, reports
 from cardlake.plans import batch_job
 from cardlake.sources.tables import (
@@ -241,3 +242,12 @@ def test_times_keep_their_wall_clock(spark, zone):
         assert tuple(got) == ("2024-03-10 02:15:00", "2024-03-10 02:00:00", "2024-03")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_control_characters_at_either_end_are_no_white_space(spark):
+    # Deliberately corrupted texts, made up for this test.
+    texts = ["5", " 5 ", "\x015", "5\x01", "$\x015", "$ 5", "$5,\x02", "\t5\n", " 5"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = rows.select(parsing.amount_from_text("t").cast("int"), parsing.whole_long_from_text("t")).collect()
+    assert [r[0] for r in found] == [5, 5, None, None, None, 5, None, 5, 5]
+    assert [r[1] for r in found] == [5, 5, None, None, None, None, None, 5, 5]
