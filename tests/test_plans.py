@@ -113,3 +113,17 @@ def test_a_bucket_holding_one_busy_id_is_cut_across_tasks(spark):
     finally:
         spark.conf.set(key, before)
     assert len(sizes) > 1
+
+
+def test_records_put_in_order_by_one_task_stay_few(spark, monkeypatch):
+    """Partitions are not joined again by their compressed size, so no task sorts more records than it has memory for."""
+    from pyspark.sql import functions as F
+
+    from cardlake.operators import cleaning
+
+    monkeypatch.setattr(cleaning, "RECORDS_PER_TASK", 100, raising=False)
+    loaded = spark.range(4000).select(
+        F.col("id").cast("string").alias("id"), F.lit("2024-01-01 10:00:00").alias("date"), F.lit("$5.00").alias("amount"),
+        F.lit("5411").alias("mcc"), F.lit(None).cast("string").alias("errors"))
+    sizes = [r["count"] for r in cleaning.clean_by_id(loaded).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 200
