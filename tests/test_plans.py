@@ -127,3 +127,20 @@ def test_records_put_in_order_by_one_task_stay_few(spark, monkeypatch):
         F.lit("5411").alias("mcc"), F.lit(None).cast("string").alias("errors"))
     sizes = [r["count"] for r in cleaning.clean_by_id(loaded).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 200
+
+
+def test_merging_a_batch_leaves_few_records_to_each_task(spark, monkeypatch):
+    """A batch's records are dealt by their number when they are merged into stored ones."""
+    from pyspark.sql import functions as F
+
+    from cardlake.operators import cleaning
+    from cardlake.plans import incremental
+    from cardlake.plans.store import BUCKET
+
+    monkeypatch.setattr(cleaning, "RECORDS_PER_TASK", 100, raising=False)
+    rows = spark.range(4000).select(
+        "id", F.lit(5411).alias("mcc"), F.lit(5).cast("decimal(24,6)").alias("amount"),
+        F.lit("2024-01-01 10:00:00").cast("timestamp_ntz").alias("date"), F.lit(0).cast("long").alias(BUCKET))
+    merged = incremental._merge_latest(rows.unionAll(rows))
+    sizes = [r["count"] for r in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 400
