@@ -191,3 +191,11 @@ def test_csv_tables_keep_their_header(spark):
     path = _root() + "/t"
     replace_table(spark.sql("select 1 as id, 'a \"b\", c' as name"), path, "csv")
     assert [r.asDict() for r in read_committed(spark, path).collect()] == [{"id": "1", "name": 'a "b", c'}]
+
+
+def test_csv_tables_are_stored_compressed(spark):
+    path = _root() + "/t"
+    replace_table(spark.range(20_000).selectExpr("id", "'a\nb' as name"), path, "csv")
+    table = read_committed(spark, path)
+    assert table.where("name = 'a\nb'").count() == 20_000
+    assert all(file.endswith(".csv.gz") for file in table.inputFiles())
