@@ -33,18 +33,22 @@ def _in_day() -> Window:
 
 
 def _with_previous(uses: DataFrame, minutes: int, *columns: str) -> DataFrame:
-    """``uses`` with ``columns`` of the card's use directly before each as a struct; null if it was over ``minutes`` earlier."""
+    """``uses`` with ``columns`` of the card's use directly before each as a struct; null if it was over ``minutes`` earlier.
+
+    The rows stay arranged by card and day, and carry the day.
+    """
     gap = F.make_dt_interval(mins=F.lit(minutes))
     days = F.sequence(F.to_date("date"), F.to_date(F.col("date") + gap))
     previous = F.lag(F.struct(*columns)).over(_in_day())
     copied = uses.select("*", F.posexplode(days).alias(_COPY, _DAY)).withColumn(_BEFORE, previous).where(F.col(_COPY) == 0)
-    return copied.withColumn(_BEFORE, F.when(F.col(f"{_BEFORE}.date") >= F.col("date") - gap, F.col(_BEFORE))).drop(_COPY, _DAY)
+    return copied.withColumn(_BEFORE, F.when(F.col(f"{_BEFORE}.date") >= F.col("date") - gap, F.col(_BEFORE))).drop(_COPY)
 
 
 def _numbered(uses: DataFrame, counts: Column, name: str) -> DataFrame:
     """``uses`` with the number of the card's rows up to each one, itself included, for which ``counts`` holds."""
     running = F.sum(counts.cast("long")).over(_in_day().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = saved(uses.withColumn(_DAY, F.to_date("date")).withColumn(name, running), "numbered-uses")
+    dealt = uses if _DAY in uses.columns else uses.withColumn(_DAY, F.to_date("date"))
+    rows = saved(dealt.withColumn(name, running), "numbered-uses")
     days = Window.partitionBy("card_id").orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
     earlier = rows.groupBy("card_id", _DAY).agg(F.max(name).alias("n")).select(
         "card_id", _DAY, F.coalesce(F.sum("n").over(days), F.lit(0)).alias(_BEFORE)

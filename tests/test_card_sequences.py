@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from cardlake.operators import card_sequences
+from cardlake.sources.sinks import saved
 
 SCHEMA = ("id long, mcc long, amount decimal(24,6), card_id long, merchant_id long, date timestamp_ntz, merchant_state string, "
           "use_chip string")
@@ -36,6 +37,19 @@ def test_sessions_go_on_for_days(spark):
     assert got[0].session_end - got[0].session_start == timedelta(hours=59)
 
 
+def test_uses_are_arranged_by_day_once_for_sessions(spark, monkeypatch):
+    plans = []
+
+    def save(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, purpose)
+
+    monkeypatch.setattr(card_sequences, "saved", save)
+    labels = spark.createDataFrame([(1, "Yes")], "id long, Fraud_Status string")
+    card_sequences.card_sessions(_clean(spark, [(1, 0, 5, "OH"), (2, 60, 5, "TX")]), labels)
+    assert plans[0].count("Exchange hashpartitioning(card_id") == 1
+
+
 @pytest.mark.parametrize("trials,found", [
     ([(1, 0, 10), (2, 1, 1)], (2, 11)),
     ([(1, 0, 10), (2, 1, 10.5), (3, 2, 1)], None),
